@@ -148,7 +148,7 @@ def unique_visitors_all_scopes(visits: DataFrame, scopes: tuple[Scope, ...] = SC
     return out
 
 
-def _epoch_seconds(value) -> int:
+def epoch_seconds(value) -> int:
     """Epoch seconds of a ``datetime`` (naive means UTC) or an ISO text."""
     import datetime as dt
     if isinstance(value, str):
@@ -167,7 +167,7 @@ def every_tick(spark: SparkSession, visits: DataFrame, from_ts, to_ts, scopes: t
     before counting, and counts are joined onto the grid.
     Columns: scope, window_end, unq_count.
     """
-    lo_s, hi_s = _epoch_seconds(from_ts), _epoch_seconds(to_ts)
+    lo_s, hi_s = epoch_seconds(from_ts), epoch_seconds(to_ts)
     parts = []
     for s in scopes:
         first_tick = -(-lo_s // s.slide_s)
@@ -190,7 +190,7 @@ def every_tick(spark: SparkSession, visits: DataFrame, from_ts, to_ts, scopes: t
 
 def latest_ticks(as_of, scopes: tuple[Scope, ...] = SCOPES) -> list[int]:
     """Each scope's latest tick at or before ``as_of``, in epoch seconds."""
-    t = _epoch_seconds(as_of)
+    t = epoch_seconds(as_of)
     return [(t // s.slide_s) * s.slide_s for s in scopes]
 
 

@@ -73,6 +73,11 @@ SELECT log_file, line_no, client_ip, client_identity, remote_user, {_LOG_TIME_NU
        request, status, bytes_sent, referer, user_agent
 FROM r WHERE parsed"""
 
+PARSED_RECORDS_WITH_MONTH_NAMES_SQL = f"""WITH {_GROUPS_CTE}
+SELECT log_file, line_no, client_ip, client_identity, remote_user, {_LOG_TIME_NAMED_SQL} AS log_time,
+       request, status, bytes_sent, referer, user_agent
+FROM r WHERE parsed"""
+
 PARSED_OR_BLANK_RECORDS_SQL = f"""WITH {_GROUPS_CTE}
 SELECT log_file, line_no,
        CASE WHEN parsed THEN client_ip ELSE '' END AS client_ip,

@@ -51,6 +51,15 @@ SELECT make_timestamp((end_s - {{length}}) * 1000000) AS window_start, make_time
        count(DISTINCT visitor_id)::BIGINT AS unq_count
 FROM w GROUP BY end_s"""
 
+# Windows a stream has closed by the end of the input: those ending at or
+# before the greatest visit time (a watermark delay of 0).
+CLOSED_VISITORS_PER_WINDOW_SQL = f"""WITH {_VISITS_CTE},
+w AS (SELECT (epoch_us(ts) // ({{slide}}::BIGINT * 1000000) + k) * {{slide}} AS end_s, visitor_id
+      FROM visits, range(1, {{length}} // {{slide}} + 1) r(k))
+SELECT make_timestamp((end_s - {{length}}) * 1000000) AS window_start, make_timestamp(end_s * 1000000) AS window_end,
+       count(DISTINCT visitor_id)::BIGINT AS unq_count
+FROM w WHERE end_s * 1000000 <= (SELECT max(epoch_us(ts)) FROM visits) GROUP BY end_s"""
+
 LATEST_EXACT_COUNTS_SQL = f"""WITH {_VISITS_CTE},
 s(id, scope, length_s, slide_s) AS (VALUES (1, 'last 5 seconds', 5, 1), (2, 'last 1 minute', 60, 5),
   (3, 'last 5 minutes', 300, 60), (4, 'last 30 minutes', 1800, 60), (5, 'last 1 hour', 3600, 300),
