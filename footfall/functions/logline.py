@@ -83,7 +83,9 @@ def parsed_fields(groups: Column) -> dict[str, Column]:
     Every field is null for an unmatched line.
     """
     cols = {name: F.get(groups, i) for i, name in enumerate(FIELD_NAMES)}
-    cols["client_ip"] = F.nullif(cols["client_ip"], F.lit(""))
+    # A plain CASE rather than nullif: nullif plans a shared sub-expression
+    # with a fresh id, which keeps otherwise equal plans from being reused.
+    cols["client_ip"] = F.when(cols["client_ip"] != F.lit(""), cols["client_ip"])
     return cols
 
 

@@ -34,17 +34,18 @@ def with_fields(lines: DataFrame, line_col: str = "line", month_names: bool = Fa
     ``parsed`` is false for a null line or a line without a match; the fields
     are then null.
     """
-    # The regex runs once per line inside a one-element explode. Its result is
-    # then a column of its own, so filters on parsed fields are not rewritten
-    # into predicates that repeat the regex once per field reference.
-    df = lines.select("*", F.explode(F.array(line_parts(F.col(line_col)))).alias("_parts"))
-    df = df.withColumn("_groups", match_groups(F.col("_parts"), F.col(line_col))).drop("_parts")
-    fields = parsed_fields(F.col("_groups"))
-    df = df.select(
-        "*",
-        F.col("_groups").isNotNull().alias("parsed"),
-        *[fields[name].alias(name) for name in FIELD_NAMES],
-    ).drop("_groups")
+    line = F.col(line_col)
+    # The regex runs once per line, inside a one-element explode, and the
+    # fields become columns of their own through a one-element inline.
+    # Predicates on parsed fields (for example a log time that must be set)
+    # are then pushed only as far as these columns, instead of being rewritten
+    # into expressions that repeat the regex and the field extraction for
+    # every reference.
+    df = lines.select("*", F.explode(F.array(line_parts(line))).alias("_parts"))
+    df = df.withColumn("_parsed", F.coalesce(match_groups(F.col("_parts"), line).isNotNull(), F.lit(False)))
+    fields = parsed_fields(F.when(F.col("_parsed"), F.col("_parts")))
+    record = F.struct(F.col("_parsed").alias("parsed"), *[fields[name].alias(name) for name in FIELD_NAMES])
+    df = df.select(*[F.col(c) for c in lines.columns], F.inline(F.array(record)))
     return df.withColumn("log_time", log_time(F.col("time_text"), month_names))
 
 

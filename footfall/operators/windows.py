@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.scopes import SCOPES, Scope
+from footfall.session import checkpoint_root
 
 MICROS = 1_000_000
 # Ticks per ordering block are at least this many seconds' worth, and at
@@ -137,10 +138,34 @@ def unique_visitors(visits: DataFrame, scope: Scope, rsd: float = DEFAULT_RSD, t
     return unique_visitors_approx(visits, scope.length_s, scope.slide_s, rsd, time_col, id_col)
 
 
+def visit_seconds(visits: DataFrame, time_col: str = "ts", id_col: str = "visitor_id") -> DataFrame:
+    """Distinct (visitor, whole second) of the visits, as ``(ts, visitor_id)``.
+
+    Every slide is a whole number of seconds, so this changes no window's
+    distinct count, and it is a smaller input than the visits for every
+    scope.
+    """
+    second = F.floor(F.unix_micros(F.col(time_col)) / F.lit(MICROS))
+    return (visits.where(F.col(id_col).isNotNull() & F.col(time_col).isNotNull())
+            .select(F.col(id_col).alias("visitor_id"), second.alias("_sec"))
+            .distinct()
+            .select(F.timestamp_seconds("_sec").alias("ts"), "visitor_id"))
+
+
 def unique_visitors_all_scopes(visits: DataFrame, scopes: tuple[Scope, ...] = SCOPES, rsd: float = DEFAULT_RSD,
-                               time_col: str = "ts", id_col: str = "visitor_id") -> DataFrame:
-    """Every scope's per-window counts from one input, labelled: scope, window_start, window_end, unq_count."""
-    parts = [unique_visitors(visits, s, rsd, time_col, id_col).select(F.lit(s.label).alias("scope"), "*")
+                               time_col: str = "ts", id_col: str = "visitor_id", materialize: bool = True) -> DataFrame:
+    """Every scope's per-window counts from one input, labelled: scope, window_start, window_end, unq_count.
+
+    The scopes share the distinct (visitor, second) of the input. With
+    ``materialize`` (the default) it is computed once and checkpointed to the
+    session's checkpoint folder, since the branches of a union would
+    otherwise each read and parse the input again.
+    """
+    shared = visit_seconds(visits, time_col, id_col)
+    if materialize:
+        checkpoint_root(visits.sparkSession)
+        shared = shared.checkpoint(eager=True)
+    parts = [unique_visitors(shared, s, rsd).select(F.lit(s.label).alias("scope"), "*")
              for s in scopes]
     out = parts[0]
     for part in parts[1:]:
@@ -195,14 +220,17 @@ def latest_ticks(as_of, scopes: tuple[Scope, ...] = SCOPES) -> list[int]:
 
 
 def latest_counts(visits: DataFrame, as_of, scopes: tuple[Scope, ...] = SCOPES, rsd: float = DEFAULT_RSD,
-                  exact: bool = False, time_col: str = "ts", id_col: str = "visitor_id") -> DataFrame:
+                  exact: bool = False, time_col: str = "ts", id_col: str = "visitor_id",
+                  materialize: bool = False) -> DataFrame:
     """One row per scope as of an instant, each at its own latest tick.
 
     Columns: id (1-based scope position), scope, unq_count, window_end.
     Exact scopes (all of them with ``exact``) mark each visit with a bit per
     window containing it, OR the bits per visitor (combined map-side) and
     count visitors per bit. Estimated scopes use one global sketch aggregate.
-    Only visits inside the longest window are read.
+    Only visits inside the longest window are read. With ``materialize``
+    those visits are checkpointed first, so an expensive input (such as
+    parsed log lines) is computed once for both aggregates.
     """
     ticks = latest_ticks(as_of, scopes)
     bounds = [(t - s.length_s, t) for s, t in zip(scopes, ticks)]
@@ -211,6 +239,9 @@ def latest_counts(visits: DataFrame, as_of, scopes: tuple[Scope, ...] = SCOPES,
     ts = F.col(time_col)
     recent = visits.where(F.col(id_col).isNotNull()
                           & (ts >= F.timestamp_seconds(F.lit(start))) & (ts < F.timestamp_seconds(F.lit(end))))
+    if materialize:
+        checkpoint_root(visits.sparkSession)
+        recent = recent.select(F.col(time_col), F.col(id_col)).checkpoint(eager=True)
 
     def inside(i: int) -> Column:
         lo, hi = bounds[i]

@@ -66,6 +66,6 @@ def logs_to_visitor_counts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_A
     latest tick at or before ``as_of`` and applied to the matching rows of the
     counts table; rows of other scopes keep their values.
     """
-    latest = W.latest_counts(log_visits(access_lines(spark, tables_dir)), as_of, SCOPES)
+    latest = W.latest_counts(log_visits(access_lines(spark, tables_dir)), as_of, SCOPES, materialize=True)
     updates = C.counts_as_updates(latest, F.timestamp_seconds(F.lit(W.epoch_seconds(as_of))))
     return C.apply_counts(visit_counts(spark, tables_dir), updates, now)

@@ -53,8 +53,23 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` spread over at least ``min_partitions`` tasks (default: the cluster's cores).
+
+    A scan of few, unsplittable files (one Parquet row group each) yields
+    fewer tasks than cores, which leaves a CPU-heavy parse on one core. Such
+    a narrow scan is redistributed round-robin; a scan that already has
+    enough tasks, as any large table does, is left alone and never shuffled.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_access_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ACCESS_LINES_SCHEMA).parquet(path)
+    """Raw log lines; a scan narrower than the cluster is spread out for parsing."""
+    return spread(spark.read.schema(ACCESS_LINES_SCHEMA).parquet(path))
 
 
 def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
