@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.windows import DEFAULT_RSD
-from footfall.plans.logs import log_visits
 from footfall.scopes import SCOPES, scope
 from footfall.session import fresh_folder
 from footfall.sources import counts_store, tables, topic
@@ -104,10 +103,17 @@ def visitors_all_scopes_stream(spark: SparkSession, tables_dir: str, delay_s: fl
 
 def visitors_by_log_time_stream(spark: SparkSession, tables_dir: str, delay_s: float = 600,
                                 run_dir: str | None = None) -> DataFrame:
-    """All six scopes from arriving log files, windowed by parsed log time behind a watermark."""
+    """All six scopes from arriving log files, windowed by parsed log time behind a watermark.
+
+    Two chained streams: the first parses arriving lines into a visits
+    folder, the second counts every scope from that folder, so each line is
+    parsed once rather than once per scope.
+    """
     run = _run_dir(spark, run_dir, "log-time-stream")
     lines = tables.stream_access_lines(spark, stream_path(tables_dir, "access_lines"))
-    counts = SW.all_scopes_counts(log_visits(lines), SCOPES, delay_s)
+    runner.run(SI.log_visits(lines, f"{run}/visits-checkpoint", f"{run}/visits"))
+    visits = spark.readStream.schema("ts timestamp, visitor_id string").parquet(f"{run}/visits")
+    counts = SW.all_scopes_counts(visits, SCOPES, delay_s)
     runner.run(runner.to_folder(counts, f"{run}/counts", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/counts").select("scope", "window_start", "window_end", "unq_count")
 

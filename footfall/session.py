@@ -17,12 +17,16 @@ from pyspark.sql import SparkSession
 log = logging.getLogger(__name__)
 
 # Settings every job relies on: UTC instants, runtime re-planning of joins
-# and partition counts, and skew splitting.
+# and partition counts, skew splitting, and streaming state kept off the JVM
+# heap in RocksDB with incremental (changelog) checkpoints.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -31,6 +31,16 @@ def ingest(lines: DataFrame, checkpoint: str, out_dir: str | None = None,
     return runner.to_folder(messages, out_dir, checkpoint, trigger=trigger)
 
 
+def log_visits(lines: DataFrame, checkpoint: str, out_dir: str, trigger: str | None = None) -> StreamingQuery:
+    """Appends the visits ``(ts, visitor_id)`` of arriving lines, timed by parsed log time, to ``out_dir``.
+
+    Counting streams that need several scopes read this folder instead of
+    the raw lines, so each line is parsed once however many scopes follow.
+    """
+    from footfall.plans.logs import log_visits as visits_of
+    return runner.to_folder(visits_of(lines), out_dir, checkpoint, trigger=trigger)
+
+
 def access_records(lines: DataFrame, checkpoint: str, out_dir: str, keep: tuple[str, ...] = ("log_file", "line_no"),
                    trigger: str | None = None) -> StreamingQuery:
     """Appends the parsed records of arriving lines (months numeric or named) to ``out_dir``."""

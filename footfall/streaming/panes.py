@@ -1,0 +1,107 @@
+"""Per-visitor stateful step of the exact streaming window count.
+
+Counting distinct visitors per sliding window exactly, a stream only needs
+to know, per visitor, which panes (slide-sized time slices) of the last
+window it was seen in. When a visitor shows up in a new pane ``p``, the
+ticks ``p+1 .. p+k`` whose windows now hold it are exactly those not already
+covered by its other panes; each such tick is emitted once with a count of
+one, and a per-tick sum downstream gives the exact distinct count. State is
+one short list of panes per recently active visitor, instead of one row per
+window the visitor appears in.
+
+Rows flagged as markers (and rows without a visitor id, such as
+heartbeats) carry no visitor: they emit the tick right after their own pane
+with a count of zero, so that window is reported even when it is empty.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+
+# Output of the processor: a tick's time (just before the window end) and
+# how many new visitors it gains there.
+TICK_SCHEMA = "tts timestamp, visitors int"
+
+
+def uncovered_ticks(held: list[int], pane: int, k: int) -> list[tuple[int, int]]:
+    """Ranges of ticks in ``pane+1 .. pane+k`` that no pane in ``held`` covers."""
+    out = []
+    cur, end = pane + 1, pane + k
+    for q in sorted(held):
+        if q + k < cur:
+            continue
+        if q + 1 > end:
+            break
+        if q + 1 > cur:
+            out.append((cur, min(q, end)))
+        cur = max(cur, q + k + 1)
+    if cur <= end:
+        out.append((cur, end))
+    return out
+
+
+class VisitorPanes(StatefulProcessor):
+    """Keyed by visitor; input columns ``pane`` (long) and ``marker`` (bool)."""
+
+    def __init__(self, slide_s: int, panes_per_window: int) -> None:
+        self.slide_s = slide_s
+        self.k = panes_per_window
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.panes = handle.getValueState("panes", "panes array<long>")
+
+    def _recent(self, panes, watermark_ms: int) -> list[int]:
+        # A pane older than this can no longer share a window with any pane
+        # that is still accepted.
+        oldest = watermark_ms // 1000 // self.slide_s - self.k
+        return sorted(q for q in panes if q >= oldest)
+
+    def _ticks_frame(self, ticks: list[int], visitors: list[int]) -> pd.DataFrame:
+        micros = np.asarray(ticks, dtype=np.int64) * (self.slide_s * 1_000_000) - 1
+        return pd.DataFrame({"tts": pd.to_datetime(micros, unit="us", utc=True),
+                             "visitors": np.asarray(visitors, dtype=np.int32)})
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        visitor = key[0]
+        seen = set(self.panes.get()[0]) if visitor is not None and self.panes.exists() else set()
+        ticks: list[int] = []
+        counts: list[int] = []
+        marker_ticks: set[int] = set()
+        for pdf in rows:
+            is_marker = pdf["marker"].to_numpy(dtype=bool) | (visitor is None)
+            marker_ticks.update((np.unique(pdf["pane"].to_numpy()[is_marker]) + 1).tolist())
+            for p in np.unique(pdf["pane"].to_numpy()[~is_marker]).tolist():
+                if p in seen:
+                    continue
+                for lo, hi in uncovered_ticks(list(seen), p, self.k):
+                    ticks.extend(range(lo, hi + 1))
+                    counts.extend([1] * (hi - lo + 1))
+                seen.add(p)
+        if visitor is not None:
+            held = self._recent(seen, timerValues.getCurrentWatermarkInMs())
+            if held:
+                self.panes.update((held,))
+                self.handle.registerTimer((held[-1] + self.k + 1) * self.slide_s * 1000)
+            elif self.panes.exists():
+                self.panes.clear()
+        ticks.extend(sorted(marker_ticks))
+        counts.extend([0] * len(marker_ticks))
+        if ticks:
+            yield self._ticks_frame(ticks, counts)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        if self.panes.exists():
+            held = self._recent(self.panes.get()[0], timerValues.getCurrentWatermarkInMs())
+            if held:
+                self.panes.update((held,))
+            else:
+                self.panes.clear()
+        return iter([])
+
+    def close(self) -> None:
+        pass

@@ -1,24 +1,44 @@
 """Unique visitors per sliding window on streams (Structured Streaming, append mode).
 
 A window is emitted once, when the watermark (greatest event time seen
-minus the delay) passes its end; its state is then dropped. Exact counts
-chain two stateful aggregates: distinct (window, visitor), then a count per
-window. Estimates keep one HyperLogLog sketch per slide-sized pane and merge
-the panes of each window in a second aggregate, so visits are never copied
-into every window they belong to.
-
-Rows with a null visitor id count as no visitor but still open their
-windows; that is how tick markers and heartbeats make empty windows appear
-with a count of zero.
+minus the delay) passes its end; its state is then dropped.
+
+Exact counts have two plans. By default two chained JVM aggregates keep
+distinct (window, visitor) and count them per window: fast, with state of
+up to ``length / slide`` rows per visitor and pane. With
+``per_visitor_state`` a stateful processor keeps, per visitor, only the panes
+it was seen in during the last window (:mod:`footfall.streaming.panes`) and
+emits the ticks each new pane adds, which a per-tick sum turns into counts:
+far less state, at the cost of Python work per visitor and micro-batch.
+Estimates keep one HyperLogLog sketch per slide-sized pane and merge the
+panes of each window in a second aggregate, so visits are never copied into
+every window they belong to.
+
+Rows with a null visitor id (heartbeats) and rows flagged ``marker`` count
+as no visitor but still make the window that ends right after them appear,
+with a count of zero when it holds no visit.
+
+The RocksDB state store (:func:`use_rocksdb_state`) keeps large state off
+the JVM heap; the per-visitor processor requires it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.windows import DEFAULT_RSD, MICROS, lg_config_k
+from footfall.operators.windows import DEFAULT_RSD, MICROS, lg_config_k, pane_index
 from footfall.scopes import SCOPES, Scope
+from footfall.streaming.panes import TICK_SCHEMA, VisitorPanes
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Selects the RocksDB state store for queries started from now on."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, "") != ROCKSDB_PROVIDER:
+        spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
 def with_watermark(visits: DataFrame, delay_s: float, time_col: str = "ts") -> DataFrame:
@@ -29,40 +49,66 @@ def _bounds(window: Column) -> list[Column]:
     return [window.getField("start").alias("window_start"), window.getField("end").alias("window_end")]
 
 
+def _markers(visits: DataFrame, id_col: str) -> Column:
+    marker = F.col(id_col).isNull()
+    if "marker" in visits.columns:
+        marker = marker | F.coalesce(F.col("marker"), F.lit(False))
+    return marker
+
+
 def windowed_counts(visits: DataFrame, scope: Scope, rsd: float = DEFAULT_RSD, exact: bool | None = None,
-                    time_col: str = "ts", id_col: str = "visitor_id") -> DataFrame:
+                    time_col: str = "ts", id_col: str = "visitor_id", per_visitor_state: bool = False) -> DataFrame:
     """Streaming counts of one scope from watermarked visits: window_start, window_end, unq_count."""
     use_exact = scope.exact if exact is None else exact
     length, slide = f"{scope.length_s} seconds", f"{scope.slide_s} seconds"
-    if use_exact:
-        per_visitor = (visits.groupBy(F.window(time_col, length, slide).alias("window"), F.col(id_col).alias("vid"))
+    marker = _markers(visits, id_col)
+    if use_exact and not per_visitor_state:
+        # Markers and heartbeats enter as rows without a visitor: they open
+        # the windows around them and count as no one.
+        rows = visits.select(F.col(time_col), F.when(~marker, F.col(id_col)).alias("vid"))
+        per_visitor = (rows.groupBy(F.window(time_col, length, slide).alias("window"), "vid")
                        .agg(F.count(F.lit(1)).alias("n")))
         counts = per_visitor.groupBy("window").agg(F.count("vid").alias("unq_count"))
-    else:
-        panes = (visits.groupBy(F.window(time_col, slide).alias("pane"))
-                 .agg(F.hll_sketch_agg(F.concat(F.lit("v"), F.col(id_col)), lg_config_k(rsd)).alias("sketch")))
-        counts = (panes.groupBy(F.window(F.window_time("pane"), length, slide).alias("window"))
-                  .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("unq_count")))
+        return counts.select(*_bounds(F.col("window")), F.col("unq_count").cast("long"))
+    if use_exact:
+        use_rocksdb_state(visits.sparkSession)
+        keyed = visits.select(F.col(time_col), F.col(id_col).alias("vid"),
+                              pane_index(F.col(time_col), scope.slide_s).alias("pane"), marker.alias("marker"))
+        ticks = keyed.groupBy("vid").transformWithStateInPandas(
+            VisitorPanes(scope.slide_s, scope.panes_per_window), TICK_SCHEMA, "append", "EventTime",
+            eventTimeColumnName="tts")
+        counts = ticks.groupBy(F.window("tts", slide).alias("tick")).agg(F.sum("visitors").alias("unq_count"))
+        end = F.col("tick").getField("end")
+        window = F.struct(F.timestamp_micros(F.unix_micros(end) - F.lit(scope.length_s * MICROS)).alias("start"),
+                          end.alias("end"))
+        return counts.select(*_bounds(window), F.col("unq_count").cast("long"))
+    ids = F.when(~marker, F.concat(F.lit("v"), F.col(id_col)))
+    panes = (visits.groupBy(F.window(time_col, slide).alias("pane"))
+             .agg(F.hll_sketch_agg(ids, lg_config_k(rsd)).alias("sketch")))
+    counts = (panes.groupBy(F.window(F.window_time("pane"), length, slide).alias("window"))
+              .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("unq_count")))
     return counts.select(*_bounds(F.col("window")), F.col("unq_count").cast("long"))
 
 
 def with_tick_markers(visits: DataFrame, scope: Scope, time_col: str = "ts", id_col: str = "visitor_id") -> DataFrame:
-    """Adds, for every visit, a marker row (null id) just before the visit's own tick.
+    """Adds, for every visit, a marker row just before the visit's own tick.
 
     The marker lies in the window ending at the last tick at or before the
     visit, so that window is emitted (possibly with a count of 0) once the
     watermark passes it, even when it holds no visit. This keeps a
     latest-count table falling to zero after quiet periods that later
-    traffic closes.
+    traffic closes. Markers keep the visitor id as key (so they spread like
+    the visits) and are flagged in a ``marker`` column.
     """
     size = F.lit(scope.slide_s * MICROS)
     us = F.unix_micros(F.col(time_col))
     marker_ts = F.timestamp_micros(us - F.pmod(us, size) - F.lit(1))
     both = F.array(
-        F.struct(F.col(time_col).alias("t"), F.col(id_col).alias("v")),
-        F.struct(marker_ts.alias("t"), F.lit(None).cast("string").alias("v")),
+        F.struct(F.col(time_col).alias("t"), F.col(id_col).alias("v"), F.lit(False).alias("m")),
+        F.struct(marker_ts.alias("t"), F.col(id_col).alias("v"), F.lit(True).alias("m")),
     )
-    return visits.select(F.inline(both)).select(F.col("t").alias(time_col), F.col("v").alias(id_col))
+    return visits.select(F.inline(both)).select(F.col("t").alias(time_col), F.col("v").alias(id_col),
+                                               F.col("m").alias("marker"))
 
 
 def all_scopes_counts(visits: DataFrame, scopes: tuple[Scope, ...] = SCOPES, delay_s: float = 0,

@@ -184,3 +184,20 @@ def test_ingest_style_streams_equal_batch(spark, sf_dir, name):
     else:
         batch = log_jobs.visitor_messages(log_jobs.access_lines(spark, sf_dir))
     assert got == sorted(tuple(r) for r in batch.collect())
+
+
+def test_per_visitor_state_matches_default_plan(spark, tmp_path):
+    # Out-of-order rows inside one file exercise panes that arrive before older ones.
+    batches = [[(0, "a"), (7, "a"), (3, "a"), (1, "b")], [(9, "a"), (6, "b"), (8, "c")], [(40, "a"), (20, "b")]]
+    _write_files(str(tmp_path / "in"), batches)
+    scope = Scope("s", 10, 2)
+    results = []
+    for per_visitor in (False, True):
+        run = tmp_path / f"run-{per_visitor}"
+        visits = spark.readStream.schema("ts timestamp, visitor_id string").option("maxFilesPerTrigger", 1) \
+            .parquet(str(tmp_path / "in"))
+        counts = SW.windowed_counts(SW.with_watermark(visits, 0), scope, per_visitor_state=per_visitor)
+        runner.run(runner.to_folder(counts, str(run / "out"), str(run / "cp")))
+        results.append(sorted(tuple(r) for r in spark.read.parquet(str(run / "out")).collect()))
+    assert results[0] == results[1]
+    assert len(results[0]) > 0
