@@ -53,10 +53,15 @@ def drop_null_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.where(F.col(line_col).isNotNull())
 
 
+def drop_unparsed(records: DataFrame) -> DataFrame:
+    """Silently keeps only the rows of :func:`with_fields` output whose line parsed."""
+    return records.where(F.col("parsed"))
+
+
 def parse_access_log(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = (),
                      month_names: bool = False) -> DataFrame:
     """Lines that parse, as ``keep`` columns then the nine record fields; others are dropped."""
-    df = with_fields(lines, line_col, month_names).where(F.col("parsed"))
+    df = drop_unparsed(with_fields(lines, line_col, month_names))
     return df.select(*keep, *RECORD_COLUMNS)
 
 
