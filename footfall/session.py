@@ -51,17 +51,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     When none is set, a private folder is made and registered so that later
     calls agree; that only suits single-machine runs.
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir()
+    try:
+        sc = spark.sparkContext
+    except (AttributeError, NotImplementedError):
+        sc = None  # Spark Connect: only the configuration is visible
+    root = sc.getCheckpointDir() if sc is not None else None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
+        if root and sc is not None:
             sc.setCheckpointDir(root)
     if not root:
         root = tempfile.mkdtemp(prefix="footfall-")
         log.warning("spark.checkpoint.dir is not set; using %s, which only suits one machine", root)
-        sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
+        if sc is not None:
+            sc.setCheckpointDir(root)
+            root = sc.getCheckpointDir() or root
     return root.rstrip("/")
 
 

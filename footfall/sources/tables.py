@@ -61,8 +61,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     a narrow scan is redistributed round-robin; a scan that already has
     enough tasks, as any large table does, is left alone and never shuffled.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except (AttributeError, NotImplementedError):
+        # Sessions without the RDD API (Spark Connect) leave the scan as planned.
+        return df
+    if partitions < target:
         return df.repartition(target)
     return df
 

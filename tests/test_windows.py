@@ -117,3 +117,15 @@ def test_latest_counts_match_brute_force(spark):
             .select("visitor_id").distinct().count()
         assert got[i] == (s.label, n, end)
         assert abs(est[i] - n) <= max(4, 0.2 * n)
+
+
+@pytest.mark.parametrize("label", ["last 1 hour", "last 1 day"])
+def test_estimates_on_the_topic_table(spark, sf_dir, label):
+    from footfall.plans import visitors as jobs
+    from footfall.scopes import scope
+    s = scope(label)
+    visits = jobs.visits(spark, sf_dir)
+    est = {r.window_end: r.unq_count for r in W.unique_visitors_approx(visits, s.length_s, s.slide_s).collect()}
+    exact = {r.window_end: r.unq_count for r in W.unique_visitors_exact(visits, s.length_s, s.slide_s).collect()}
+    assert est.keys() == exact.keys()
+    assert all(abs(est[k] - n) <= max(4, 0.2 * n) for k, n in exact.items())
