@@ -6,13 +6,13 @@ Windows are ``[end - L, end)`` with ``end`` a multiple of the slide ``S``
 with ``k = L / S``.
 
 Exact counts avoid copying every visit into ``k`` windows. Visits are first
-reduced to distinct (visitor, pane). For one visitor, pane ``p`` *owns* the
-ticks from ``p+1`` to ``min(p+k, next pane)``; these ranges never overlap,
-so the count at a tick is the number of owned (visitor, tick) pairs, and the
-owned ticks are expanded and pre-aggregated inside the same task before the
-only wide step on ticks. The per-visitor ordering runs within time blocks of
-a bounded number of ticks, so one very busy visitor is spread over many tasks
-instead of one.
+reduced to the distinct panes of each visitor. For one visitor, pane ``p``
+*owns* the ticks from ``p+1`` to ``min(p+k, next pane)``; these ranges never
+overlap, so the count at a tick is the number of owned (visitor, tick)
+pairs, and the owned ticks are expanded and pre-aggregated inside the same
+task before the only wide step on ticks. Panes are gathered per visitor
+within time blocks of a bounded number of ticks, so one very busy visitor is
+spread over many tasks instead of one.
 
 Estimates merge one HyperLogLog sketch per pane into each window, so only
 sketches, never visits, are copied ``k`` times.
@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.scopes import SCOPES, Scope
@@ -76,6 +76,11 @@ def owned_ticks(visits: DataFrame, length_s: int, slide_s: int, time_col: str =
                 id_col: str = "visitor_id") -> DataFrame:
     """Non-overlapping tick ranges ``[lo, hi]`` per visitor whose union is every
     tick whose window holds a visit of that visitor. Columns: visitor_id, lo, hi.
+
+    Panes are gathered per (visitor, time block) with a set aggregate that
+    combines map-side, so the one shuffle carries distinct panes only; a set
+    holds at most one block of panes (plus one window), however busy the
+    visitor. Sorted, each pane's successor bounds the ticks it owns.
     """
     if length_s % slide_s:
         raise ValueError("the slide must divide the length")
@@ -84,14 +89,15 @@ def owned_ticks(visits: DataFrame, length_s: int, slide_s: int, time_col: str =
     pane = F.col("pane")
     # A pane's ticks fall in one block, or two when they straddle a boundary.
     blocks = F.sequence(F.floor((pane + 1) / block), F.floor((pane + k) / block))
-    panes = (visits.where(F.col(id_col).isNotNull() & F.col(time_col).isNotNull())
-             .select(F.col(id_col).alias("visitor_id"), pane_index(F.col(time_col), slide_s).alias("pane"))
-             .withColumn("blk", F.explode(blocks))
-             .distinct())
-    nxt = F.lead("pane").over(Window.partitionBy("visitor_id", "blk").orderBy("pane"))
+    per_block = (visits.where(F.col(id_col).isNotNull() & F.col(time_col).isNotNull())
+                 .select(F.col(id_col).alias("visitor_id"), pane_index(F.col(time_col), slide_s).alias("pane"))
+                 .withColumn("blk", F.explode(blocks))
+                 .groupBy("visitor_id", "blk").agg(F.array_sort(F.collect_set("pane")).alias("panes")))
+    with_next = F.transform("panes", lambda p, i: F.struct(p.alias("pane"), F.get(F.col("panes"), i + 1).alias("nxt")))
+    pairs = per_block.select("visitor_id", "blk", F.inline(with_next))
     lo = F.greatest(F.col("pane") + 1, F.col("blk") * block)
-    hi = F.least(F.col("pane") + k, F.coalesce(nxt, F.col("pane") + k), F.col("blk") * block + (block - 1))
-    return (panes.select("visitor_id", lo.alias("lo"), hi.alias("hi"))
+    hi = F.least(F.col("pane") + k, F.coalesce(F.col("nxt"), F.col("pane") + k), F.col("blk") * block + (block - 1))
+    return (pairs.select("visitor_id", lo.alias("lo"), hi.alias("hi"))
             .where(F.col("lo") <= F.col("hi")))
 
 
