@@ -128,6 +128,16 @@ def with_visitor_id(records: DataFrame, sep: str = "") -> DataFrame:
         "visitor_id", visitor_id(F.col("client_ip"), F.col("remote_user"), F.col("user_agent"), sep))
 
 
+def visits_by_log_time(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Visits ``(ts, visitor_id)`` of the lines that parse, timed by their log time.
+
+    Month names are accepted; lines without a usable time are dropped.
+    """
+    records = with_fields(drop_null_lines(lines, line_col), line_col, month_names=True)
+    records = records.where(F.col("parsed") & F.col("log_time").isNotNull())
+    return with_visitor_id(records).select(F.col("log_time").alias("ts"), "visitor_id")
+
+
 def with_request_parts(records: DataFrame) -> DataFrame:
     parts = split_request(F.col("request"))
     return records.select("*", parts.getField("method").alias("method"), parts.getField("uri").alias("uri"),

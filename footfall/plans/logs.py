@@ -324,9 +324,7 @@ def ingest_access_logs_exactly_once(spark: SparkSession, tables_dir: str, out_di
 
 def log_visits(lines: DataFrame) -> DataFrame:
     """Visits ``(ts, visitor_id)`` by parsed log time (month names accepted), untimed lines dropped."""
-    records = P.with_fields(P.drop_null_lines(lines), month_names=True)
-    records = records.where(F.col("parsed") & F.col("log_time").isNotNull())
-    return P.with_visitor_id(records).select(F.col("log_time").alias("ts"), "visitor_id")
+    return P.visits_by_log_time(lines)
 
 
 def visitors_by_log_time_last_30_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:

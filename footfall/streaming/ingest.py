@@ -37,8 +37,7 @@ def log_visits(lines: DataFrame, checkpoint: str, out_dir: str, trigger: str | N
     Counting streams that need several scopes read this folder instead of
     the raw lines, so each line is parsed once however many scopes follow.
     """
-    from footfall.plans.logs import log_visits as visits_of
-    return runner.to_folder(visits_of(lines), out_dir, checkpoint, trigger=trigger)
+    return runner.to_folder(P.visits_by_log_time(lines), out_dir, checkpoint, trigger=trigger)
 
 
 def access_records(lines: DataFrame, checkpoint: str, out_dir: str, keep: tuple[str, ...] = ("log_file", "line_no"),
