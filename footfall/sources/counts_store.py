@@ -41,7 +41,18 @@ def latest_version(spark: SparkSession, table_dir: str, at_most: int | None = No
 
 
 def read_counts(spark: SparkSession, table_dir: str, at_most: int | None = None) -> DataFrame:
-    """The counts table as of its newest version (no newer than ``at_most``)."""
+    """The counts table as of its newest version (no newer than ``at_most``).
+
+    When ``at_most`` is given and that very version exists (the usual case
+    for a stream: batch ``b`` reads what batch ``b - 1`` wrote), it is read
+    directly, without listing every version folder.
+    """
+    if at_most is not None:
+        try:
+            return spark.read.parquet(version_path(table_dir, at_most)).select(*COUNTS_COLUMNS)
+        except AnalysisException as err:
+            if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
     version = latest_version(spark, table_dir, at_most)
     if version is None:
         raise FileNotFoundError(f"no counts table in {table_dir}")
