@@ -29,19 +29,28 @@ def apply_updates_batch(table_dir: str):
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # The reduced frames are persisted (they hold at most one row per
+        # scope), so the micro-batch's plan runs once for all actions below.
         winners = (batch.where(F.col("scope").isNotNull() & F.col("unq_count").isNotNull())
                    .groupBy("scope").agg(F.max(F.struct("window_end", "emitted_at", "update_id", "unq_count")).alias("b"))
                    .select(F.col("b.update_id").alias("update_id"), "scope", F.col("b.unq_count").alias("unq_count"),
-                           F.col("b.window_end").alias("window_end"), F.col("b.emitted_at").alias("emitted_at")))
-        if winners.isEmpty():
-            return
-        current = counts_store.read_counts(spark, table_dir, at_most=batch_id)
-        updated = apply_counts(current, winners)
-        changed = updated.join(current.select("id", F.col("window_end").alias("old_end")), "id") \
-            .where(~F.col("window_end").eqNullSafe(F.col("old_end")))
-        if changed.isEmpty():
-            return
-        counts_store.write_counts(updated, table_dir, batch_id + 1)
+                           F.col("b.window_end").alias("window_end"), F.col("b.emitted_at").alias("emitted_at"))
+                   .persist())
+        updated = None
+        try:
+            if winners.isEmpty():
+                return
+            current = counts_store.read_counts(spark, table_dir, at_most=batch_id)
+            updated = apply_counts(current, winners).persist()
+            changed = updated.join(current.select("id", F.col("window_end").alias("old_end")), "id") \
+                .where(~F.col("window_end").eqNullSafe(F.col("old_end")))
+            if changed.isEmpty():
+                return
+            counts_store.write_counts(updated, table_dir, batch_id + 1)
+        finally:
+            winners.unpersist()
+            if updated is not None:
+                updated.unpersist()
     return apply
 
 
