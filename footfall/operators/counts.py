@@ -16,6 +16,20 @@ from pyspark.sql import types as T
 from footfall.scopes import SCOPES, Scope
 
 COUNTS_COLUMNS = ("id", "scope", "unq_count", "last_update_date", "window_end")
+# Largest number of rows a side may have to be broadcast to every task.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The rows are counted first (reading at most ``max_rows + 1``), so only a
+    side whose size is checked is sent to every task; a larger one is joined
+    by shuffling, where adaptive execution splits skewed keys.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
 
 
 def init_counts(spark: SparkSession, scopes: tuple[Scope, ...] = SCOPES, now: dt.datetime | None = None) -> DataFrame:
@@ -79,7 +93,9 @@ def rows_affected(current: DataFrame, updates: DataFrame) -> DataFrame:
     with exactly its scope, or 0 when its scope or count is null.
     Columns: update_id, rows_affected."""
     per_scope = current.where(F.col("scope").isNotNull()).groupBy("scope").agg(F.count(F.lit(1)).alias("n"))
-    joined = updates.join(per_scope, "scope", "left")
+    # Many updates may share one scope; joining them to the small per-scope
+    # table by broadcast avoids funnelling a busy scope into one task.
+    joined = updates.join(broadcast_if_small(per_scope), "scope", "left")
     usable = F.col("scope").isNotNull() & F.col("unq_count").isNotNull()
     return joined.select("update_id",
                          F.when(usable, F.coalesce(F.col("n"), F.lit(0))).otherwise(F.lit(0))
