@@ -1,12 +1,39 @@
-"""Starting streaming queries with a checkpoint and a folder or topic sink."""
+"""Starting streaming queries with a checkpoint and a folder or topic sink.
+
+A stateful query fixes its number of state partitions when it first starts
+(from ``spark.sql.shuffle.partitions``) and keeps it in its checkpoint. New
+queries started here use as many state partitions as the cluster has cores,
+unless told otherwise, rather than whatever the session's batch shuffles
+use; a restart keeps the checkpointed number.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def _state_partitions(df: DataFrame, partitions: int | None):
+    spark = df.sparkSession
+    if partitions is None:
+        try:
+            partitions = spark.sparkContext.defaultParallelism
+        except (AttributeError, NotImplementedError):
+            partitions = None
+    previous = spark.conf.get(_PARTITIONS)
+    if partitions:
+        spark.conf.set(_PARTITIONS, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS, previous)
+
 
 def _trigger(writer, trigger: str | None):
     if trigger in (None, "available_now"):
@@ -17,7 +44,8 @@ def _trigger(writer, trigger: str | None):
 
 
 def to_folder(df: DataFrame, out_dir: str, checkpoint: str, output_mode: str = "append",
-              trigger: str | None = None, name: str | None = None) -> StreamingQuery:
+              trigger: str | None = None, name: str | None = None,
+              state_partitions: int | None = None) -> StreamingQuery:
     """Appends a stream to a Parquet folder, exactly once per checkpointed micro-batch.
 
     ``trigger`` is ``None``/``"available_now"`` (process what has arrived,
@@ -26,7 +54,8 @@ def to_folder(df: DataFrame, out_dir: str, checkpoint: str, output_mode: str = "
     writer = df.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode(output_mode)
     if name:
         writer = writer.queryName(name)
-    return _trigger(writer, trigger).start(out_dir)
+    with _state_partitions(df, state_partitions):
+        return _trigger(writer, trigger).start(out_dir)
 
 
 def to_topic(df: DataFrame, kafka_options: dict[str, str], checkpoint: str, trigger: str | None = None) -> StreamingQuery:
@@ -34,14 +63,17 @@ def to_topic(df: DataFrame, kafka_options: dict[str, str], checkpoint: str, trig
     from pyspark.sql import functions as F
     out = df.select("topic", F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
     writer = out.writeStream.format("kafka").options(**kafka_options).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    with _state_partitions(df, None):
+        return _trigger(writer, trigger).start()
 
 
 def for_each_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
-                   output_mode: str = "append", trigger: str | None = None) -> StreamingQuery:
+                   output_mode: str = "append", trigger: str | None = None,
+                   state_partitions: int | None = None) -> StreamingQuery:
     """Hands every micro-batch to ``fn(batch, batch_id)``; a replayed batch keeps its id."""
     writer = df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).outputMode(output_mode)
-    return _trigger(writer, trigger).start()
+    with _state_partitions(df, state_partitions):
+        return _trigger(writer, trigger).start()
 
 
 def run(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
