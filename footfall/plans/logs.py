@@ -181,8 +181,8 @@ FROM w GROUP BY end_s"""
 
 # --- Jobs --------------------------------------------------------------------
 
-def access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.read_access_lines(spark, tables.table_path(tables_dir, "access_lines"))
+def access_lines(spark: SparkSession, tables_dir: str, spread_narrow: bool = True) -> DataFrame:
+    return tables.read_access_lines(spark, tables.table_path(tables_dir, "access_lines"), spread_narrow)
 
 
 def parse_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,7 +225,7 @@ def split_request(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def access_lines_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per file position; chunks shipped twice are dropped."""
-    return P.dedup_positions(access_lines(spark, tables_dir)).select("log_file", "line_no", "line")
+    return P.dedup_positions(access_lines(spark, tables_dir, spread_narrow=False)).select("log_file", "line_no", "line")
 
 
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -260,7 +260,7 @@ def visitor_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_log_lines(spark: SparkSession, tables_dir: str, delay_s: float = 60) -> DataFrame:
     """Lines whose log time lags the greatest earlier time of their file by more than ``delay_s``."""
-    lines = P.dedup_positions(access_lines(spark, tables_dir))
+    lines = P.dedup_positions(access_lines(spark, tables_dir, spread_narrow=False))
     timed = (P.with_fields(lines, month_names=True)
              .where(F.col("parsed") & F.col("log_time").isNotNull())
              .select("log_file", "line_no", "log_time"))
@@ -319,7 +319,7 @@ def publish_new_positions(lines: DataFrame, out_dir: str) -> DataFrame:
 def ingest_access_logs_exactly_once(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The ingest publishing each file position once, across runs and double shipments."""
     out_dir = out_dir or fresh_folder(spark, "visitor-messages-once")
-    return publish_new_positions(access_lines(spark, tables_dir), out_dir)
+    return publish_new_positions(access_lines(spark, tables_dir, spread_narrow=False), out_dir)
 
 
 def log_visits(lines: DataFrame) -> DataFrame:

@@ -72,9 +72,14 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df
 
 
-def read_access_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw log lines; a scan narrower than the cluster is spread out for parsing."""
-    return spread(spark.read.schema(ACCESS_LINES_SCHEMA).parquet(path))
+def read_access_lines(spark: SparkSession, path: str, spread_narrow: bool = True) -> DataFrame:
+    """Raw log lines; a scan narrower than the cluster is spread out for parsing.
+
+    Pass ``spread_narrow=False`` when the first step shuffles anyway (such as
+    removing repeated file positions), which spreads the rows by itself.
+    """
+    lines = spark.read.schema(ACCESS_LINES_SCHEMA).parquet(path)
+    return spread(lines) if spread_narrow else lines
 
 
 def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
