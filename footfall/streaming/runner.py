@@ -1,10 +1,11 @@
 """Starting streaming queries with a checkpoint and a folder or topic sink.
 
-A stateful query fixes its number of state partitions when it first starts
-(from ``spark.sql.shuffle.partitions``) and keeps it in its checkpoint. New
-queries started here use as many state partitions as the cluster has cores,
-unless told otherwise, rather than whatever the session's batch shuffles
-use; a restart keeps the checkpointed number.
+A stateful query fixes its number of state partitions and its state store
+when it first starts, and keeps both in its checkpoint. New queries started
+here use as many state partitions as the cluster has cores (rather than
+whatever the session's batch shuffles use) and the RocksDB state store,
+which keeps large window state off the JVM heap, unless told otherwise; the
+session's own settings are restored once the query has started.
 """
 
 from __future__ import annotations
@@ -16,23 +17,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @contextmanager
-def _state_partitions(df: DataFrame, partitions: int | None):
+def _state_partitions(df: DataFrame, partitions: int | None, state_store: str | None = ROCKSDB):
     spark = df.sparkSession
     if partitions is None:
         try:
             partitions = spark.sparkContext.defaultParallelism
         except (AttributeError, NotImplementedError):
             partitions = None
-    previous = spark.conf.get(_PARTITIONS)
+    previous = {key: spark.conf.get(key) for key in (_PARTITIONS, _STORE)}
     if partitions:
         spark.conf.set(_PARTITIONS, str(partitions))
+    if state_store:
+        spark.conf.set(_STORE, state_store)
     try:
         yield
     finally:
-        spark.conf.set(_PARTITIONS, previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
 
 
 def _trigger(writer, trigger: str | None):
@@ -45,7 +51,7 @@ def _trigger(writer, trigger: str | None):
 
 def to_folder(df: DataFrame, out_dir: str, checkpoint: str, output_mode: str = "append",
               trigger: str | None = None, name: str | None = None,
-              state_partitions: int | None = None) -> StreamingQuery:
+              state_partitions: int | None = None, state_store: str | None = ROCKSDB) -> StreamingQuery:
     """Appends a stream to a Parquet folder, exactly once per checkpointed micro-batch.
 
     ``trigger`` is ``None``/``"available_now"`` (process what has arrived,
@@ -54,7 +60,7 @@ def to_folder(df: DataFrame, out_dir: str, checkpoint: str, output_mode: str = "
     writer = df.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode(output_mode)
     if name:
         writer = writer.queryName(name)
-    with _state_partitions(df, state_partitions):
+    with _state_partitions(df, state_partitions, state_store):
         return _trigger(writer, trigger).start(out_dir)
 
 
@@ -69,10 +75,10 @@ def to_topic(df: DataFrame, kafka_options: dict[str, str], checkpoint: str, trig
 
 def for_each_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
                    output_mode: str = "append", trigger: str | None = None,
-                   state_partitions: int | None = None) -> StreamingQuery:
+                   state_partitions: int | None = None, state_store: str | None = ROCKSDB) -> StreamingQuery:
     """Hands every micro-batch to ``fn(batch, batch_id)``; a replayed batch keeps its id."""
     writer = df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).outputMode(output_mode)
-    with _state_partitions(df, state_partitions):
+    with _state_partitions(df, state_partitions, state_store):
         return _trigger(writer, trigger).start()
 
 
