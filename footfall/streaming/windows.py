@@ -18,8 +18,9 @@ Rows with a null visitor id (heartbeats) and rows flagged ``marker`` count
 as no visitor but still make the window that ends right after them appear,
 with a count of zero when it holds no visit.
 
-The RocksDB state store (:func:`use_rocksdb_state`) keeps large state off
-the JVM heap; the per-visitor processor requires it.
+The RocksDB state store keeps large state off the JVM heap; the per-visitor
+processor requires it. Queries started with :mod:`footfall.streaming.runner`
+use it; :func:`use_rocksdb_state` selects it for a whole session.
 """
 
 from __future__ import annotations
@@ -71,7 +72,6 @@ def windowed_counts(visits: DataFrame, scope: Scope, rsd: float = DEFAULT_RSD, e
         counts = per_visitor.groupBy("window").agg(F.count("vid").alias("unq_count"))
         return counts.select(*_bounds(F.col("window")), F.col("unq_count").cast("long"))
     if use_exact:
-        use_rocksdb_state(visits.sparkSession)
         keyed = visits.select(F.col(time_col), F.col(id_col).alias("vid"),
                               pane_index(F.col(time_col), scope.slide_s).alias("pane"), marker.alias("marker"))
         ticks = keyed.groupBy("vid").transformWithStateInPandas(
