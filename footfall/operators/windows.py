@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.scopes import SCOPES, Scope
-from footfall.session import checkpoint_root
+from footfall.session import materialize as materialize_table
 
 MICROS = 1_000_000
 # Ticks per ordering block are at least this many seconds' worth, and at
@@ -164,14 +164,13 @@ def unique_visitors_all_scopes(visits: DataFrame, scopes: tuple[Scope, ...] = SC
     """Every scope's per-window counts from one input, labelled: scope, window_start, window_end, unq_count.
 
     The scopes share the distinct (visitor, second) of the input. With
-    ``materialize`` (the default) it is computed once and checkpointed to the
-    session's checkpoint folder, since the branches of a union would
+    ``materialize`` (the default) it is computed once and written as Parquet
+    to the session's checkpoint folder, since the branches of a union would
     otherwise each read and parse the input again.
     """
     shared = visit_seconds(visits, time_col, id_col)
     if materialize:
-        checkpoint_root(visits.sparkSession)
-        shared = shared.checkpoint(eager=True)
+        shared = materialize_table(shared, "visit-seconds")
     parts = [unique_visitors(shared, s, rsd).select(F.lit(s.label).alias("scope"), "*")
              for s in scopes]
     out = parts[0]
@@ -235,8 +234,9 @@ def latest_counts(visits: DataFrame, as_of, scopes: tuple[Scope, ...] = SCOPES,
     window containing it, OR the bits per visitor (combined map-side) and
     count visitors per bit. Estimated scopes use one global sketch aggregate.
     Only visits inside the longest window are read. With ``materialize``
-    those visits are checkpointed first, so an expensive input (such as
-    parsed log lines) is computed once for both aggregates.
+    those visits are written once to the checkpoint folder first, so an
+    expensive input (such as parsed log lines) is computed once for both
+    aggregates.
     """
     ticks = latest_ticks(as_of, scopes)
     bounds = [(t - s.length_s, t) for s, t in zip(scopes, ticks)]
@@ -246,8 +246,7 @@ def latest_counts(visits: DataFrame, as_of, scopes: tuple[Scope, ...] = SCOPES,
     recent = visits.where(F.col(id_col).isNotNull()
                           & (ts >= F.timestamp_seconds(F.lit(start))) & (ts < F.timestamp_seconds(F.lit(end))))
     if materialize:
-        checkpoint_root(visits.sparkSession)
-        recent = recent.select(F.col(time_col), F.col(id_col)).checkpoint(eager=True)
+        recent = materialize_table(recent.select(F.col(time_col), F.col(id_col)), "recent-visits")
 
     def inside(i: int) -> Column:
         lo, hi = bounds[i]

@@ -12,7 +12,7 @@ import logging
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -69,6 +69,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` once as Parquet under :func:`checkpoint_root` and reads it back.
+
+    This cuts the lineage like ``checkpoint()``, and the columnar copy is
+    compressed and lets later reads prune columns and push filters down.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, name)
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)
+
+
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused path under :func:`checkpoint_root` for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
