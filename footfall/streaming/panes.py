@@ -68,7 +68,9 @@ class VisitorPanes(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         visitor = key[0]
-        seen = set(self.panes.get()[0]) if visitor is not None and self.panes.exists() else set()
+        # get() returns None for a new visitor; each state call is a round trip.
+        stored = self.panes.get() if visitor is not None else None
+        seen = set(stored[0]) if stored is not None else set()
         ticks: list[int] = []
         counts: list[int] = []
         marker_ticks: set[int] = set()
@@ -87,7 +89,7 @@ class VisitorPanes(StatefulProcessor):
             if held:
                 self.panes.update((held,))
                 self.handle.registerTimer((held[-1] + self.k + 1) * self.slide_s * 1000)
-            elif self.panes.exists():
+            elif stored is not None:
                 self.panes.clear()
         ticks.extend(sorted(marker_ticks))
         counts.extend([0] * len(marker_ticks))
@@ -95,8 +97,9 @@ class VisitorPanes(StatefulProcessor):
             yield self._ticks_frame(ticks, counts)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        if self.panes.exists():
-            held = self._recent(self.panes.get()[0], timerValues.getCurrentWatermarkInMs())
+        stored = self.panes.get()
+        if stored is not None:
+            held = self._recent(stored[0], timerValues.getCurrentWatermarkInMs())
             if held:
                 self.panes.update((held,))
             else:

@@ -201,3 +201,16 @@ def test_per_visitor_state_matches_default_plan(spark, tmp_path):
         results.append(sorted(tuple(r) for r in spark.read.parquet(str(run / "out")).collect()))
     assert results[0] == results[1]
     assert len(results[0]) > 0
+
+
+def test_per_visitor_state_on_the_topic_table(spark, sf_dir, tmp_path):
+    from footfall.scopes import scope
+    results = []
+    for per_visitor in (False, True):
+        run = tmp_path / f"run-{per_visitor}"
+        visits = SW.with_watermark(streams.topic_visits_stream(spark, sf_dir), 0)
+        counts = SW.windowed_counts(visits, scope("last 30 minutes"), per_visitor_state=per_visitor)
+        runner.run(runner.to_folder(counts, str(run / "out"), str(run / "cp")))
+        results.append(sorted(tuple(r) for r in spark.read.parquet(str(run / "out")).collect()))
+    assert results[0] == results[1]
+    assert len(results[0]) > 1000
