@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators import lateness
+from footfall.operators.counts import broadcast_if_small
 from footfall.operators import parse as P
 from footfall.operators import windows as W
 from footfall.scopes import SCOPES, scope
@@ -299,20 +300,26 @@ def ingest_access_logs_keyed(spark: SparkSession, tables_dir: str, out_dir: str
 def publish_new_positions(lines: DataFrame, out_dir: str) -> DataFrame:
     """Appends messages for file positions not yet in ``out_dir``; returns all published.
 
-    Repeated positions are collapsed first; positions already published in
-    an earlier run are removed with an anti-join against the folder, so a
-    rerun or an overlapping shipment publishes nothing twice.
+    Repeated positions are collapsed first. The folder is partitioned by log
+    file; positions published by earlier runs are removed with an anti-join
+    against only the partitions of the files in this run (the set of files
+    is broadcast after a size check, which lets Spark prune the other
+    partitions), so a rerun or an overlapping shipment publishes nothing
+    twice and the work per run does not grow with the history.
     """
     spark = lines.sparkSession
     fresh = visitor_messages(P.dedup_positions(lines), keep=("log_file", "line_no"))
     try:
         published = spark.read.parquet(out_dir).select("log_file", "line_no")
-        fresh = fresh.join(published, ["log_file", "line_no"], "left_anti")
     except AnalysisException as err:
         # Before the first run there is no folder and nothing was published.
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
-    fresh.write.mode("append").parquet(out_dir)
+    else:
+        files = broadcast_if_small(lines.select("log_file").distinct())
+        relevant = published.join(files, "log_file", "left_semi")
+        fresh = fresh.join(relevant, ["log_file", "line_no"], "left_anti")
+    fresh.write.mode("append").partitionBy("log_file").parquet(out_dir)
     return spark.read.parquet(out_dir).select("log_file", "line_no", "topic", "key", "value")
 
 
