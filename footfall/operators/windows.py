@@ -42,29 +42,29 @@ def lg_config_k(rsd: float) -> int:
     return max(4, min(21, math.ceil(math.log2((1.04 / rsd) ** 2))))
 
 
-def pane_index(ts: Column, slide_s: int) -> Column:
-    """Floor of the time in units of ``slide_s`` seconds since the epoch, as a long."""
-    us = F.unix_micros(ts)
+def pane_index(ts: Column, slide_s: int, offset_s: int = 0) -> Column:
+    """Floor of the time, less ``offset_s``, in units of ``slide_s`` seconds since the epoch, as a long."""
+    us = F.unix_micros(ts) - F.lit(offset_s * MICROS)
     size = F.lit(slide_s * MICROS)
     return ((us - F.pmod(us, size)) / size).cast("long")
 
 
-def tick_time(tick: Column, slide_s: int) -> Column:
-    return F.timestamp_micros(tick * F.lit(slide_s * MICROS))
+def tick_time(tick: Column, slide_s: int, offset_s: int = 0) -> Column:
+    return F.timestamp_micros(tick * F.lit(slide_s * MICROS) + F.lit(offset_s * MICROS))
 
 
-def _window_bounds(tick: Column, length_s: int, slide_s: int) -> list[Column]:
-    end = tick_time(tick, slide_s)
-    start = F.timestamp_micros(tick * F.lit(slide_s * MICROS) - F.lit(length_s * MICROS))
+def _window_bounds(tick: Column, length_s: int, slide_s: int, offset_s: int = 0) -> list[Column]:
+    end = tick_time(tick, slide_s, offset_s)
+    start = F.timestamp_micros(tick * F.lit(slide_s * MICROS) + F.lit((offset_s - length_s) * MICROS))
     return [start.alias("window_start"), end.alias("window_end")]
 
 
 def assign_windows(visits: DataFrame, length_s: int, slide_s: int, time_col: str = "ts",
-                   id_col: str = "visitor_id") -> DataFrame:
+                   id_col: str = "visitor_id", offset_s: int = 0) -> DataFrame:
     """One row per visit and window containing it (``L / S`` rows per visit)."""
     if length_s % slide_s:
         raise ValueError("the slide must divide the length")
-    w = F.window(F.col(time_col), f"{length_s} seconds", f"{slide_s} seconds")
+    w = F.window(F.col(time_col), f"{length_s} seconds", f"{slide_s} seconds", f"{offset_s % slide_s} seconds")
     return visits.select(
         w.getField("start").alias("window_start"),
         w.getField("end").alias("window_end"),
@@ -74,7 +74,7 @@ def assign_windows(visits: DataFrame, length_s: int, slide_s: int, time_col: str
 
 
 def owned_ticks(visits: DataFrame, length_s: int, slide_s: int, time_col: str = "ts",
-                id_col: str = "visitor_id") -> DataFrame:
+                id_col: str = "visitor_id", offset_s: int = 0) -> DataFrame:
     """Non-overlapping tick ranges ``[lo, hi]`` per visitor whose union is every
     tick whose window holds a visit of that visitor. Columns: visitor_id, lo, hi.
 
@@ -91,7 +91,8 @@ def owned_ticks(visits: DataFrame, length_s: int, slide_s: int, time_col: str =
     # A pane's ticks fall in one block, or two when they straddle a boundary.
     blocks = F.sequence(F.floor((pane + 1) / block), F.floor((pane + k) / block))
     per_block = (visits.where(F.col(id_col).isNotNull() & F.col(time_col).isNotNull())
-                 .select(F.col(id_col).alias("visitor_id"), pane_index(F.col(time_col), slide_s).alias("pane"))
+                 .select(F.col(id_col).alias("visitor_id"),
+                         pane_index(F.col(time_col), slide_s, offset_s).alias("pane"))
                  .withColumn("blk", F.explode(blocks))
                  .groupBy("visitor_id", "blk").agg(F.array_sort(F.collect_set("pane")).alias("panes")))
     with_next = F.transform("panes", lambda p, i: F.struct(p.alias("pane"), F.get(F.col("panes"), i + 1).alias("nxt")))
@@ -103,36 +104,36 @@ def owned_ticks(visits: DataFrame, length_s: int, slide_s: int, time_col: str =
 
 
 def unique_visitors_exact(visits: DataFrame, length_s: int, slide_s: int, time_col: str = "ts",
-                          id_col: str = "visitor_id") -> DataFrame:
+                          id_col: str = "visitor_id", offset_s: int = 0) -> DataFrame:
     """Exact distinct visitors per non-empty window: window_start, window_end, unq_count."""
-    ranges = owned_ticks(visits, length_s, slide_s, time_col, id_col)
+    ranges = owned_ticks(visits, length_s, slide_s, time_col, id_col, offset_s)
     counts = (ranges.select(F.explode(F.sequence("lo", "hi")).alias("tick"))
               .groupBy("tick").agg(F.count(F.lit(1)).alias("unq_count")))
-    return counts.select(*_window_bounds(F.col("tick"), length_s, slide_s), "unq_count")
+    return counts.select(*_window_bounds(F.col("tick"), length_s, slide_s, offset_s), "unq_count")
 
 
 def pane_sketches(visits: DataFrame, slide_s: int, rsd: float = DEFAULT_RSD, time_col: str = "ts",
-                  id_col: str = "visitor_id") -> DataFrame:
+                  id_col: str = "visitor_id", offset_s: int = 0) -> DataFrame:
     """One HyperLogLog sketch of the visitor ids of each pane: pane, sketch.
 
     Ids are prefixed with one character before hashing because the sketch
     ignores empty strings, and an empty id is still a visitor.
     """
     return (visits.where(F.col(id_col).isNotNull() & F.col(time_col).isNotNull())
-            .groupBy(pane_index(F.col(time_col), slide_s).alias("pane"))
+            .groupBy(pane_index(F.col(time_col), slide_s, offset_s).alias("pane"))
             .agg(F.hll_sketch_agg(F.concat(F.lit("v"), F.col(id_col)), lg_config_k(rsd)).alias("sketch")))
 
 
 def unique_visitors_approx(visits: DataFrame, length_s: int, slide_s: int, rsd: float = DEFAULT_RSD,
-                           time_col: str = "ts", id_col: str = "visitor_id") -> DataFrame:
+                           time_col: str = "ts", id_col: str = "visitor_id", offset_s: int = 0) -> DataFrame:
     """Estimated distinct visitors per non-empty window: window_start, window_end, unq_count."""
     if length_s % slide_s:
         raise ValueError("the slide must divide the length")
     k = length_s // slide_s
-    sketches = pane_sketches(visits, slide_s, rsd, time_col, id_col)
+    sketches = pane_sketches(visits, slide_s, rsd, time_col, id_col, offset_s)
     per_tick = (sketches.select(F.explode(F.sequence(F.col("pane") + 1, F.col("pane") + k)).alias("tick"), "sketch")
                 .groupBy("tick").agg(F.hll_union_agg("sketch", True).alias("sketch")))
-    return per_tick.select(*_window_bounds(F.col("tick"), length_s, slide_s),
+    return per_tick.select(*_window_bounds(F.col("tick"), length_s, slide_s, offset_s),
                            F.hll_sketch_estimate("sketch").alias("unq_count"))
 
 
@@ -141,8 +142,8 @@ def unique_visitors(visits: DataFrame, scope: Scope, rsd: float = DEFAULT_RSD, t
     """Per-window counts for one scope, exact or estimated as the scope says (or ``exact``)."""
     use_exact = scope.exact if exact is None else exact
     if use_exact:
-        return unique_visitors_exact(visits, scope.length_s, scope.slide_s, time_col, id_col)
-    return unique_visitors_approx(visits, scope.length_s, scope.slide_s, rsd, time_col, id_col)
+        return unique_visitors_exact(visits, scope.length_s, scope.slide_s, time_col, id_col, scope.offset_s)
+    return unique_visitors_approx(visits, scope.length_s, scope.slide_s, rsd, time_col, id_col, scope.offset_s)
 
 
 def visit_seconds(visits: DataFrame, time_col: str = "ts", id_col: str = "visitor_id") -> DataFrame:
@@ -200,16 +201,17 @@ def every_tick(spark: SparkSession, visits: DataFrame, from_ts, to_ts, scopes: t
     lo_s, hi_s = epoch_seconds(from_ts), epoch_seconds(to_ts)
     parts = []
     for s in scopes:
-        first_tick = -(-lo_s // s.slide_s)
-        last_tick = hi_s // s.slide_s
+        off = s.offset_s
+        first_tick = -(-(lo_s - off) // s.slide_s)
+        last_tick = (hi_s - off) // s.slide_s
         span = visits.where(
-            (F.col(time_col) >= F.timestamp_seconds(F.lit(first_tick * s.slide_s - s.length_s)))
-            & (F.col(time_col) < F.timestamp_seconds(F.lit(last_tick * s.slide_s))))
+            (F.col(time_col) >= F.timestamp_seconds(F.lit(first_tick * s.slide_s + off - s.length_s)))
+            & (F.col(time_col) < F.timestamp_seconds(F.lit(last_tick * s.slide_s + off))))
         counts = unique_visitors(span, s, rsd, time_col, id_col)
-        counts = counts.select(pane_index(F.col("window_end"), s.slide_s).alias("tick"), "unq_count")
+        counts = counts.select(pane_index(F.col("window_end"), s.slide_s, off).alias("tick"), "unq_count")
         grid = spark.range(first_tick, last_tick + 1).withColumnRenamed("id", "tick")
         part = (grid.join(counts, "tick", "left")
-                .select(F.lit(s.label).alias("scope"), tick_time(F.col("tick"), s.slide_s).alias("window_end"),
+                .select(F.lit(s.label).alias("scope"), tick_time(F.col("tick"), s.slide_s, off).alias("window_end"),
                         F.coalesce(F.col("unq_count"), F.lit(0)).cast("long").alias("unq_count")))
         parts.append(part)
     out = parts[0]
@@ -221,7 +223,7 @@ def every_tick(spark: SparkSession, visits: DataFrame, from_ts, to_ts, scopes: t
 def latest_ticks(as_of, scopes: tuple[Scope, ...] = SCOPES) -> list[int]:
     """Each scope's latest tick at or before ``as_of``, in epoch seconds."""
     t = epoch_seconds(as_of)
-    return [(t // s.slide_s) * s.slide_s for s in scopes]
+    return [((t - s.offset_s) // s.slide_s) * s.slide_s + s.offset_s for s in scopes]
 
 
 def latest_counts(visits: DataFrame, as_of, scopes: tuple[Scope, ...] = SCOPES, rsd: float = DEFAULT_RSD,

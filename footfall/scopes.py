@@ -10,18 +10,22 @@ class Scope:
     """A trailing window of ``length_s`` seconds, refreshed every ``slide_s`` seconds.
 
     Windows are ``[end - length, end)`` with ``end`` a multiple of the slide in
-    epoch seconds (UTC). ``exact`` scopes count distinct visitors exactly; the
-    others estimate with a mergeable HyperLogLog sketch.
+    epoch seconds (UTC), shifted by ``offset_s`` (for example to tick from a
+    service's start-up rather than from the epoch). ``exact`` scopes count
+    distinct visitors exactly; the others estimate with a mergeable
+    HyperLogLog sketch.
     """
 
     label: str
     length_s: int
     slide_s: int
     exact: bool = True
+    offset_s: int = 0
 
     def __post_init__(self) -> None:
         if self.slide_s <= 0 or self.length_s <= 0 or self.length_s % self.slide_s:
             raise ValueError(f"{self.label}: the slide must be positive and divide the length")
+        object.__setattr__(self, "offset_s", self.offset_s % self.slide_s)
 
     @property
     def panes_per_window(self) -> int:

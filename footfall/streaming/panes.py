@@ -47,9 +47,10 @@ def uncovered_ticks(held: list[int], pane: int, k: int) -> list[tuple[int, int]]
 class VisitorPanes(StatefulProcessor):
     """Keyed by visitor; input columns ``pane`` (long) and ``marker`` (bool)."""
 
-    def __init__(self, slide_s: int, panes_per_window: int) -> None:
+    def __init__(self, slide_s: int, panes_per_window: int, offset_s: int = 0) -> None:
         self.slide_s = slide_s
         self.k = panes_per_window
+        self.offset_s = offset_s
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
@@ -58,11 +59,11 @@ class VisitorPanes(StatefulProcessor):
     def _recent(self, panes, watermark_ms: int) -> list[int]:
         # A pane older than this can no longer share a window with any pane
         # that is still accepted.
-        oldest = watermark_ms // 1000 // self.slide_s - self.k
+        oldest = (watermark_ms // 1000 - self.offset_s) // self.slide_s - self.k
         return sorted(q for q in panes if q >= oldest)
 
     def _ticks_frame(self, ticks: list[int], visitors: list[int]) -> pd.DataFrame:
-        micros = np.asarray(ticks, dtype=np.int64) * (self.slide_s * 1_000_000) - 1
+        micros = np.asarray(ticks, dtype=np.int64) * (self.slide_s * 1_000_000) + (self.offset_s * 1_000_000 - 1)
         return pd.DataFrame({"tts": pd.to_datetime(micros, unit="us", utc=True),
                              "visitors": np.asarray(visitors, dtype=np.int32)})
 
@@ -88,7 +89,7 @@ class VisitorPanes(StatefulProcessor):
             held = self._recent(seen, timerValues.getCurrentWatermarkInMs())
             if held:
                 self.panes.update((held,))
-                self.handle.registerTimer((held[-1] + self.k + 1) * self.slide_s * 1000)
+                self.handle.registerTimer(((held[-1] + self.k + 1) * self.slide_s + self.offset_s) * 1000)
             elif stored is not None:
                 self.panes.clear()
         ticks.extend(sorted(marker_ticks))

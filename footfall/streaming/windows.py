@@ -62,30 +62,33 @@ def windowed_counts(visits: DataFrame, scope: Scope, rsd: float = DEFAULT_RSD, e
     """Streaming counts of one scope from watermarked visits: window_start, window_end, unq_count."""
     use_exact = scope.exact if exact is None else exact
     length, slide = f"{scope.length_s} seconds", f"{scope.slide_s} seconds"
+    start = f"{scope.offset_s} seconds"
     marker = _markers(visits, id_col)
     if use_exact and not per_visitor_state:
         # Markers and heartbeats enter as rows without a visitor: they open
         # the windows around them and count as no one.
         rows = visits.select(F.col(time_col), F.when(~marker, F.col(id_col)).alias("vid"))
-        per_visitor = (rows.groupBy(F.window(time_col, length, slide).alias("window"), "vid")
+        per_visitor = (rows.groupBy(F.window(time_col, length, slide, start).alias("window"), "vid")
                        .agg(F.count(F.lit(1)).alias("n")))
         counts = per_visitor.groupBy("window").agg(F.count("vid").alias("unq_count"))
         return counts.select(*_bounds(F.col("window")), F.col("unq_count").cast("long"))
     if use_exact:
         keyed = visits.select(F.col(time_col), F.col(id_col).alias("vid"),
-                              pane_index(F.col(time_col), scope.slide_s).alias("pane"), marker.alias("marker"))
+                              pane_index(F.col(time_col), scope.slide_s, scope.offset_s).alias("pane"),
+                              marker.alias("marker"))
         ticks = keyed.groupBy("vid").transformWithStateInPandas(
-            VisitorPanes(scope.slide_s, scope.panes_per_window), TICK_SCHEMA, "append", "EventTime",
+            VisitorPanes(scope.slide_s, scope.panes_per_window, scope.offset_s), TICK_SCHEMA, "append", "EventTime",
             eventTimeColumnName="tts")
-        counts = ticks.groupBy(F.window("tts", slide).alias("tick")).agg(F.sum("visitors").alias("unq_count"))
+        counts = (ticks.groupBy(F.window("tts", slide, None, start).alias("tick"))
+                  .agg(F.sum("visitors").alias("unq_count")))
         end = F.col("tick").getField("end")
         window = F.struct(F.timestamp_micros(F.unix_micros(end) - F.lit(scope.length_s * MICROS)).alias("start"),
                           end.alias("end"))
         return counts.select(*_bounds(window), F.col("unq_count").cast("long"))
     ids = F.when(~marker, F.concat(F.lit("v"), F.col(id_col)))
-    panes = (visits.groupBy(F.window(time_col, slide).alias("pane"))
+    panes = (visits.groupBy(F.window(time_col, slide, None, start).alias("pane"))
              .agg(F.hll_sketch_agg(ids, lg_config_k(rsd)).alias("sketch")))
-    counts = (panes.groupBy(F.window(F.window_time("pane"), length, slide).alias("window"))
+    counts = (panes.groupBy(F.window(F.window_time("pane"), length, slide, start).alias("window"))
               .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("unq_count")))
     return counts.select(*_bounds(F.col("window")), F.col("unq_count").cast("long"))
 
@@ -101,8 +104,8 @@ def with_tick_markers(visits: DataFrame, scope: Scope, time_col: str = "ts", id_
     the visits) and are flagged in a ``marker`` column.
     """
     size = F.lit(scope.slide_s * MICROS)
-    us = F.unix_micros(F.col(time_col))
-    marker_ts = F.timestamp_micros(us - F.pmod(us, size) - F.lit(1))
+    us = F.unix_micros(F.col(time_col)) - F.lit(scope.offset_s * MICROS)
+    marker_ts = F.timestamp_micros(us - F.pmod(us, size) + F.lit(scope.offset_s * MICROS - 1))
     both = F.array(
         F.struct(F.col(time_col).alias("t"), F.col(id_col).alias("v"), F.lit(False).alias("m")),
         F.struct(marker_ts.alias("t"), F.col(id_col).alias("v"), F.lit(True).alias("m")),

@@ -214,3 +214,22 @@ def test_per_visitor_state_on_the_topic_table(spark, sf_dir, tmp_path):
         results.append(sorted(tuple(r) for r in spark.read.parquet(str(run / "out")).collect()))
     assert results[0] == results[1]
     assert len(results[0]) > 1000
+
+
+def test_offset_stream_plans_agree_with_batch(spark, tmp_path):
+    batches = [[(0, "a"), (7, "a"), (3, "b")], [(9, "a"), (16, "c")], [(41, "a")]]
+    _write_files(str(tmp_path / "in"), batches)
+    scope = Scope("s", 10, 5, True, offset_s=2)
+    results = []
+    for per_visitor in (False, True):
+        run = tmp_path / f"run-{per_visitor}"
+        visits = spark.readStream.schema("ts timestamp, visitor_id string").option("maxFilesPerTrigger", 1) \
+            .parquet(str(tmp_path / "in"))
+        counts = SW.windowed_counts(SW.with_watermark(visits, 0), scope, per_visitor_state=per_visitor)
+        runner.run(runner.to_folder(counts, str(run / "out"), str(run / "cp")))
+        results.append(sorted(tuple(r) for r in spark.read.parquet(str(run / "out")).collect()))
+    rows = [(EPOCH + dt.timedelta(seconds=s), v) for batch in batches for s, v in batch]
+    visits = spark.createDataFrame(rows, "ts timestamp, visitor_id string")
+    batch = sorted(tuple(r) for r in W.unique_visitors_exact(visits, 10, 5, offset_s=2).collect()
+                   if r.window_end <= EPOCH + dt.timedelta(seconds=41))
+    assert results[0] == results[1] == batch

@@ -129,3 +129,27 @@ def test_estimates_on_the_topic_table(spark, sf_dir, label):
     exact = {r.window_end: r.unq_count for r in W.unique_visitors_exact(visits, s.length_s, s.slide_s).collect()}
     assert est.keys() == exact.keys()
     assert all(abs(est[k] - n) <= max(4, 0.2 * n) for k, n in exact.items())
+
+
+@pytest.mark.parametrize("length_s,slide_s,offset_s", [(5, 1, 0), (60, 5, 3), (300, 60, 17), (20, 10, 7)])
+def test_offset_windows_match_brute_force(spark, length_s, slide_s, offset_s):
+    visits = _visits(spark, _random_rows(offset_s + length_s, 300, 2 * 3600, ["a", "b", "c", ""]))
+    got = {r.window_end: (r.window_start, r.unq_count)
+           for r in W.unique_visitors_exact(visits, length_s, slide_s, offset_s=offset_s).collect()}
+    w = F.window("ts", f"{length_s} seconds", f"{slide_s} seconds", f"{offset_s} seconds")
+    want = {r.e: (r.s, r.n) for r in visits.where(F.col("visitor_id").isNotNull())
+            .groupBy(w.getField("start").alias("s"), w.getField("end").alias("e"))
+            .agg(F.count_distinct("visitor_id").alias("n")).collect()}
+    assert got == want
+
+
+def test_offset_scopes_in_snapshots_and_ticks(spark):
+    scope = Scope("s", 60, 5, True, offset_s=3)
+    visits = _visits(spark, [(1000, "a"), (4000, "b"), (9000, "a"), (64_000, "c")])
+    as_of = EPOCH + dt.timedelta(seconds=66)
+    (row,) = W.latest_counts(visits, as_of, (scope,)).collect()
+    # The latest tick at or before 66 s on the grid 3, 8, ..., 63 is 63 s.
+    assert row.window_end == EPOCH + dt.timedelta(seconds=63)
+    assert row.unq_count == 2
+    ticks = W.every_tick(spark, visits, EPOCH, EPOCH + dt.timedelta(seconds=30), (scope,)).collect()
+    assert sorted(int((r.window_end - EPOCH).total_seconds()) for r in ticks) == list(range(3, 31, 5))
