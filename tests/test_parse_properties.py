@@ -60,9 +60,7 @@ def test_rewrite_matches_leftmost_search_on_near_lines(spark, lines):
     df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
     got = {r.i: (list(r.g) if r.g is not None else None)
            for r in df.select("i", line_match_groups(F.col("line")).alias("g")).collect()}
-    matched = 0
     for i, line in enumerate(lines):
         m = PATTERN.search(line)
         want = None if m is None else [g if g is not None else "" for g in m.groups()]
-        matched += m is not None
         assert got[i] == want, line
