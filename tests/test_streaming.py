@@ -233,3 +233,33 @@ def test_offset_stream_plans_agree_with_batch(spark, tmp_path):
     batch = sorted(tuple(r) for r in W.unique_visitors_exact(visits, 10, 5, offset_s=2).collect()
                    if r.window_end <= EPOCH + dt.timedelta(seconds=41))
     assert results[0] == results[1] == batch
+
+
+def test_maintain_counts_restart_equals_one_run(spark, sf_dir, tmp_path):
+    from footfall.sources import topic
+    _split_table(tables.table_path(sf_dir, "visitor_messages"), str(tmp_path / "all"), 4)
+    names = sorted(os.listdir(tmp_path / "all"))
+    seed = counts_jobs.visit_counts(spark, sf_dir)
+    # One exact and one estimated scope keep the run short.
+    two_scopes = (SCOPES[1], SCOPES[4])
+
+    def run(folder, table_dir, checkpoint):
+        messages = topic.stream_topic(spark, folder=folder, max_files_per_trigger=1)
+        runner.run(SC.maintain_counts(topic.visits(messages), table_dir, checkpoint, scopes=two_scopes))
+
+    # One uninterrupted run over every file.
+    whole = tmp_path / "whole"
+    counts_store.seed_counts(seed, str(whole / "table"))
+    run(str(tmp_path / "all"), str(whole / "table"), str(whole / "cp"))
+    # The same files, stopped halfway and restarted from the checkpoint.
+    staged, parts = tmp_path / "staged", tmp_path / "parts"
+    os.makedirs(staged)
+    counts_store.seed_counts(seed, str(parts / "table"))
+    for chunk in (names[:2], names[2:]):
+        for name in chunk:
+            os.link(tmp_path / "all" / name, staged / name)
+        run(str(staged), str(parts / "table"), str(parts / "cp"))
+
+    def table(path):
+        return {r.id: (r.scope, r.unq_count, r.window_end) for r in counts_store.read_counts(spark, path).collect()}
+    assert table(str(parts / "table")) == table(str(whole / "table"))
