@@ -22,7 +22,7 @@ FRAGMENTS = st.sampled_from([
 LINES = st.lists(FRAGMENTS, min_size=0, max_size=24).map("".join)
 
 
-@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=10, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(lines=st.lists(LINES, min_size=1, max_size=60))
 def test_rewrite_matches_leftmost_search(spark, lines):
     base = '10.1.2.3 - bob [02/09/2019:23:46:23 +0200] "GET /a HTTP/1.1" 200 5 "r" "ua"'
@@ -54,7 +54,7 @@ STRUCTURED = st.tuples(
 ).map("".join)
 
 
-@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=10, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(lines=st.lists(STRUCTURED, min_size=1, max_size=80))
 def test_rewrite_matches_leftmost_search_on_near_lines(spark, lines):
     df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")

@@ -18,7 +18,7 @@ visits_strategy = st.lists(
 shape_strategy = st.sampled_from([(5, 1), (60, 5), (300, 60), (20, 10), (7, 7)])
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=12, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=visits_strategy, shape=shape_strategy, repeat=st.integers(min_value=1, max_value=3))
 def test_exact_counts_equal_brute_force(spark, rows, shape, repeat):
     length_s, slide_s = shape
