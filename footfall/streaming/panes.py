@@ -54,7 +54,8 @@ class VisitorPanes(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.panes = handle.getValueState("panes", "panes array<long>")
+        # The visitor's recent panes and the time its single cleanup timer fires.
+        self.panes = handle.getValueState("panes", "panes array<long>, expiry long")
 
     def _recent(self, panes, watermark_ms: int) -> list[int]:
         # A pane older than this can no longer share a window with any pane
@@ -87,10 +88,17 @@ class VisitorPanes(StatefulProcessor):
                 seen.add(p)
         if visitor is not None:
             held = self._recent(seen, timerValues.getCurrentWatermarkInMs())
+            old_expiry = stored[1] if stored is not None else None
             if held:
-                self.panes.update((held,))
-                self.handle.registerTimer(((held[-1] + self.k + 1) * self.slide_s + self.offset_s) * 1000)
+                expiry = ((held[-1] + self.k + 1) * self.slide_s + self.offset_s) * 1000
+                if expiry != old_expiry:
+                    if old_expiry is not None:
+                        self.handle.deleteTimer(old_expiry)
+                    self.handle.registerTimer(expiry)
+                self.panes.update((held, expiry))
             elif stored is not None:
+                if old_expiry is not None:
+                    self.handle.deleteTimer(old_expiry)
                 self.panes.clear()
         ticks.extend(sorted(marker_ticks))
         counts.extend([0] * len(marker_ticks))
@@ -102,7 +110,9 @@ class VisitorPanes(StatefulProcessor):
         if stored is not None:
             held = self._recent(stored[0], timerValues.getCurrentWatermarkInMs())
             if held:
-                self.panes.update((held,))
+                expiry = ((held[-1] + self.k + 1) * self.slide_s + self.offset_s) * 1000
+                self.handle.registerTimer(expiry)
+                self.panes.update((held, expiry))
             else:
                 self.panes.clear()
         return iter([])
