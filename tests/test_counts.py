@@ -85,3 +85,11 @@ def test_rows_sharing_a_scope_all_update(spark):
     assert out[6].unq_count == out[7].unq_count == 42
     affected = dict(C.rows_affected(cur, ups).collect())
     assert affected == {1: 2, 2: 0, 3: 0}
+
+
+def test_broadcast_only_behind_the_row_check(spark, capsys):
+    small = spark.range(3)
+    assert C.broadcast_if_small(small, max_rows=2) is small
+    capsys.readouterr()
+    C.broadcast_if_small(small, max_rows=3).explain(True)
+    assert "broadcast" in capsys.readouterr().out.lower()
