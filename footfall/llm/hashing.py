@@ -69,18 +69,26 @@ def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return starts, ends, np.searchsorted(starts, bounds)
 
 
-def windows(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of ``size`` consecutive items that lie in one text, and each one's text.
+def windows(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of ``size`` consecutive items that lie in one text, each one's text, and its first item.
 
     ``first``: the first item of each text, with the end. Texts with fewer
     items have no window.
     """
-    n = len(hashes) - size + 1
+    n = max(len(hashes) - size + 1, 0)
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    if n <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     total = np.zeros(n, np.uint64)
     for k in range(size):
         total = total * np.uint64(BASE) + hashes[k:k + n]
-    whole = text[:n] == text[size - 1:]
-    return mix(total[whole]), text[:n][whole]
+    whole = np.flatnonzero(text[:n] == text[size - 1:])
+    return mix(total[whole]), text[whole], whole
+
+
+def by_text(hashes: np.ndarray, text: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of items by text, hash and position, and where an item repeats the one before it in this order."""
+    order = np.argsort(hashes, kind="stable")
+    short = text.astype(np.uint16 if n_texts < 65536 else np.uint32)
+    order = order[np.argsort(short[order], kind="stable")]
+    again = np.zeros(len(order), bool)
+    again[1:] = (hashes[order[1:]] == hashes[order[:-1]]) & (text[order[1:]] == text[order[:-1]])
+    return order, again

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.session import materialize
+
 WHITE = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -39,6 +41,8 @@ def drop_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     shared = (lines.groupBy("h1", "h2", "doc").agg(F.lit(1).alias("one"))
               .groupBy("h1", "h2").agg(F.count("*").alias("docs"), F.max("doc").alias("keeper"))
               .where(F.col("docs") >= min_docs).select("h1", "h2", "keeper"))
+    # As a table of its own, its size is known and a very frequent line's rows can be split in the join.
+    shared = materialize(shared, "shared-lines")
     dropped = (lines.join(shared, ["h1", "h2"]).where("doc != keeper")
                .groupBy("doc").agg(F.sort_array(F.collect_set("pos")).alias("at")))
     # One byte per line up to the last dropped one, so that looking up a line takes no search.

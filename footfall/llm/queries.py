@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import byte_bpe, language, line_dedup
+from footfall.llm import byte_bpe, language, line_dedup, near_dup
 from footfall.sources.tables import table_path
 
 BYTE_BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -46,3 +46,8 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     languages = language.learn_languages(docs.where(fold("doc_id", 3) != 1))
     found = language.identify_language(docs.drop("lang"), languages)
     return found.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their four-word shingles."""
+    return near_dup.near_duplicates(documents(spark, tables, "doc_id", "text"), shingle_words=4)
