@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import byte_bpe, language, line_dedup, near_dup
+from footfall.llm import byte_bpe, language, line_dedup, near_dup, outliers
 from footfall.sources.tables import table_path
 
 BYTE_BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -51,3 +51,9 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their four-word shingles."""
     return near_dup.near_duplicates(documents(spark, tables, "doc_id", "text"), shingle_words=4)
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether the quality rules keep it."""
+    found = outliers.judge_quality(documents(spark, tables, "doc_id", "text", "lang", "source"))
+    return found.select("doc_id", *outliers.COUNTS, "base_failed", "kept")
