@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import byte_bpe, language, line_dedup, near_dup, outliers
+from footfall.llm import byte_bpe, language, line_dedup, near_dup, outliers, repeats
 from footfall.sources.tables import table_path
 
 BYTE_BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -57,3 +57,9 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether the quality rules keep it."""
     found = outliers.judge_quality(documents(spark, tables, "doc_id", "text", "lang", "source"))
     return found.select("doc_id", *outliers.COUNTS, "base_failed", "kept")
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without the passages of 200 bytes or more that occur more than once."""
+    found = repeats.drop_repeats(documents(spark, tables, "doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
