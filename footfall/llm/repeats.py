@@ -4,13 +4,13 @@ A byte goes if some string of ``length`` bytes that covers it also starts
 anywhere else. Sorting the suffixes of all positions would find these
 strings; most positions can be ruled out first:
 
-1. Each string is represented by its anchor, the 50-byte piece in it with the
-   smallest hash. Neighbouring strings mostly share one. Equal strings have
-   equal anchors, so strings whose anchor occurs once are unique.
+1. Each string is represented by its anchor, the piece of half its length with
+   the smallest hash. Neighbouring strings mostly share one. Equal strings
+   have equal anchors, so strings whose anchor occurs once are unique.
 2. Where all strings of an anchor lie in the same surroundings as elsewhere,
    they are all repeated. This settles the inside of copied passages.
 3. The suffixes that remain, at the edges of passages, are cut into tokens of
-   50 bytes, range-partitioned by their leading tokens with sampled
+   half the length, range-partitioned by their leading tokens with sampled
    splitters, sorted in each partition one token after another, and compared
    with their neighbours, also across the partitions' boundaries.
 """
@@ -30,7 +30,7 @@ from footfall.llm.arrow import slices, utf8
 from footfall.llm.hashing import BASE, RangeHash, mix
 from footfall.session import materialize
 
-TOKENS = 4
+TOKENS = 2
 SURROUNDINGS = 0xD1342543DE82EF95
 
 
@@ -146,7 +146,7 @@ def _repeated(suffixes: DataFrame) -> DataFrame:
 def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     """``id``, ``start``, ``end`` of byte ranges that repeated strings of ``length`` bytes cover, of ``id``, ``text``.
 
-    ``length`` is a multiple of four. Ranges of a document may overlap.
+    ``length`` is even. Ranges of a document may overlap.
     """
     rows = _anchor_rows(docs, length)
     shared = materialize(rows.groupBy("anchor").agg(F.count("*").alias("c")).where("c > 1").select("anchor"), "anchors")
@@ -161,7 +161,7 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     edges = places.join(several, "anchor").select("one.*", (F.col("c") == 1).alias("open"))
     edges = edges.groupBy("id").agg(F.collect_list(F.struct("start", "n", "open")).alias("runs"))
     suffixes = _suffixes(docs.join(edges, "id").select("id", "text", "runs"), length)
-    single = _repeated(materialize(suffixes, "suffixes"))
+    single = _repeated(suffixes)
     return copied.select("id", "start", end.alias("end")).union(
         single.select("id", "start", (F.col("start") + length).alias("end")))
 
