@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import byte_bpe, language, line_dedup, near_dup, outliers, repeats
+from footfall.llm import byte_bpe, id_store, language, line_dedup, near_dup, outliers, repeats
+from footfall.llm.benchmark_leaks import find_leaks
+from footfall.session import fresh_folder
 from footfall.sources.tables import table_path
 
+WORD_BPE = "word_bpe_49k.json"
 BYTE_BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -63,3 +66,17 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of every document without the passages of 200 bytes or more that occur more than once."""
     found = repeats.drop_repeats(documents(spark, tables, "doc_id", "text"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents as word-level token ids, written to a compressed store and read back from it."""
+    path = fresh_folder(spark, "ids")
+    id_store.write_ids(documents(spark, tables, "doc_id", "text"), path, WORD_BPE, end_id=1)
+    found = id_store.read_ids(spark, path)
+    return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """The benchmark items that each document contains, exactly or with up to 5 % of their characters changed."""
+    items = spark.read.parquet(table_path(tables, "benchmark"))
+    return find_leaks(documents(spark, tables, "doc_id", "text"), items)
