@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import byte_bpe, id_store, language, line_dedup, near_dup, outliers, repeats
+from footfall.llm import byte_bpe, id_store, language, line_dedup, near_dup, outliers, repeats, toxicity
 from footfall.llm.benchmark_leaks import find_leaks
 from footfall.session import fresh_folder
 from footfall.sources.tables import table_path
@@ -80,3 +80,11 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """The benchmark items that each document contains, exactly or with up to 5 % of their characters changed."""
     items = spark.read.parquet(table_path(tables, "benchmark"))
     return find_leaks(documents(spark, tables, "doc_id", "text"), items)
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity score of every document; labels of one of four folds are held out from learning."""
+    docs = documents(spark, tables, "doc_id", "text")
+    labels = spark.read.parquet(table_path(tables, "labels")).where(fold("doc_id", 4) != 2)
+    score = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels))
+    return score.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
