@@ -23,6 +23,7 @@ from footfall.llm.arrow import slices, with_text_columns
 DIMENSIONS = 1024
 LETTERS = 64  # class 0: anything between words; 1-26: a-z; other letters share the rest
 UNKNOWN = "und"
+TEXTS_AT_ONCE = 200
 
 
 @lru_cache(maxsize=1)
@@ -44,6 +45,12 @@ def letter_vectors() -> list[np.ndarray]:
 
 def text_vectors(texts: list[str]) -> np.ndarray:
     """Unit vector of each text; all zeros if it has no letter."""
+    # The table of triples by text would be large for very many short texts at once.
+    parts = [_text_vectors(texts[i:i + TEXTS_AT_ONCE]) for i in range(0, len(texts), TEXTS_AT_ONCE)]
+    return np.vstack(parts) if parts else np.zeros((0, DIMENSIONS), np.float32)
+
+
+def _text_vectors(texts: list[str]) -> np.ndarray:
     texts = [t.lower() for t in texts]
     joined = "".join(f" {t} " for t in texts)
     letters = letter_classes()[np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)]
