@@ -44,9 +44,10 @@ _SEP = "\n"
 
 # The leftmost match, with whatever precedes and follows it, rewritten as the
 # nine groups joined by _SEP. The lazy prefix tries start positions in
-# increasing order, exactly as an unanchored search does. One regex pass per
-# line replaces nine separate extractions.
-_REWRITE_PATTERN = "(?s:.*?)" + LINE_PATTERN + "(?s:.*)"
+# increasing order, exactly as an unanchored search does. The anchor keeps a
+# line without a match from being searched again from each of its characters.
+# One regex pass per line replaces nine separate extractions.
+_REWRITE_PATTERN = r"\A(?s:.*?)" + LINE_PATTERN + "(?s:.*)"
 _REWRITE_TEMPLATE = _SEP.join(f"${i}" for i in range(1, 10))
 
 

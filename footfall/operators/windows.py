@@ -38,8 +38,14 @@ DEFAULT_RSD = 0.05
 
 
 def lg_config_k(rsd: float) -> int:
-    """Smallest sketch size (log2 of buckets) whose standard error 1.04/sqrt(2^k) is at most ``rsd``."""
-    return max(4, min(21, math.ceil(math.log2((1.04 / rsd) ** 2))))
+    """Smallest sketch size (log2 of buckets) whose standard error 1.04/sqrt(2^k) is at most ``rsd``.
+
+    Raises ``ValueError`` if no sketch is that exact.
+    """
+    size = max(4, math.ceil(math.log2((1.04 / rsd) ** 2)))
+    if size > 21:
+        raise ValueError(f"the least possible error of an estimate is {1.04 / 2**10.5:.5f}, not {rsd}; count exactly instead")
+    return size
 
 
 def pane_index(ts: Column, slide_s: int, offset_s: int = 0) -> Column:
@@ -180,13 +186,13 @@ def unique_visitors_all_scopes(visits: DataFrame, scopes: tuple[Scope, ...] = SC
     return out
 
 
-def epoch_seconds(value) -> int:
+def epoch_seconds(value, whole=math.floor) -> int:
     """Epoch seconds of a ``datetime`` (naive means UTC) or an ISO text."""
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value.replace("Z", "+00:00"))
     if value.tzinfo is None:
         value = value.replace(tzinfo=dt.timezone.utc)
-    return math.floor(value.timestamp())
+    return whole(value.timestamp())
 
 
 def every_tick(spark: SparkSession, visits: DataFrame, from_ts, to_ts, scopes: tuple[Scope, ...] = SCOPES,
@@ -198,7 +204,7 @@ def every_tick(spark: SparkSession, visits: DataFrame, from_ts, to_ts, scopes: t
     before counting, and counts are joined onto the grid.
     Columns: scope, window_end, unq_count.
     """
-    lo_s, hi_s = epoch_seconds(from_ts), epoch_seconds(to_ts)
+    lo_s, hi_s = epoch_seconds(from_ts, math.ceil), epoch_seconds(to_ts)
     parts = []
     for s in scopes:
         off = s.offset_s

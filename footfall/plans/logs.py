@@ -240,7 +240,7 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str, out_dir: str | No
     classified = P.quarantine_reason(access_lines(spark, tables_dir))
     (classified.withColumn("reason", F.coalesce(F.col("reason"), F.lit("good")))
      .write.mode("error").partitionBy("reason").parquet(out_dir))
-    stored = spark.read.parquet(out_dir)
+    stored = spark.read.schema("log_file string, line_no long, line string, reason string").parquet(out_dir)
     return stored.where(F.col("reason") != "good").select("log_file", "line_no", "line", "reason")
 
 
@@ -297,6 +297,10 @@ def ingest_access_logs_keyed(spark: SparkSession, tables_dir: str, out_dir: str
     return ingest_access_logs(spark, tables_dir, out_dir, kafka_options, keyed=True)
 
 
+# Declared, as file names such as 0012 would else be read back as numbers.
+PUBLISHED = "line_no long, topic string, key string, value string, log_file string"
+
+
 def publish_new_positions(lines: DataFrame, out_dir: str) -> DataFrame:
     """Appends messages for file positions not yet in ``out_dir``; returns all published.
 
@@ -310,7 +314,7 @@ def publish_new_positions(lines: DataFrame, out_dir: str) -> DataFrame:
     spark = lines.sparkSession
     fresh = visitor_messages(P.dedup_positions(lines), keep=("log_file", "line_no"))
     try:
-        published = spark.read.parquet(out_dir).select("log_file", "line_no")
+        published = spark.read.schema(PUBLISHED).parquet(out_dir).select("log_file", "line_no")
     except AnalysisException as err:
         # Before the first run there is no folder and nothing was published.
         if err.getCondition() != "PATH_NOT_FOUND":
@@ -320,7 +324,7 @@ def publish_new_positions(lines: DataFrame, out_dir: str) -> DataFrame:
         relevant = published.join(files, "log_file", "left_semi")
         fresh = fresh.join(relevant, ["log_file", "line_no"], "left_anti")
     fresh.write.mode("append").partitionBy("log_file").parquet(out_dir)
-    return spark.read.parquet(out_dir).select("log_file", "line_no", "topic", "key", "value")
+    return spark.read.schema(PUBLISHED).parquet(out_dir).select("log_file", "line_no", "topic", "key", "value")
 
 
 def ingest_access_logs_exactly_once(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,71 +1,64 @@
-"""The counts table kept as versioned Parquet.
+"""The counts table kept as Parquet that any number of writers can update.
 
-Parquet files cannot be updated in place, so every change writes the whole
-(tiny, one row per scope) table as a new version folder,
-``{table_dir}/version=N``. A version is one Spark write job, committed or
-not as a whole, and readers take the newest committed version. Writing the
-version of a replayed micro-batch again overwrites it with the same rows,
-which keeps streaming sinks idempotent.
+``{table_dir}/seed`` holds the rows the table began with. Every change adds a
+folder of its own under ``{table_dir}/updates`` with the newest update of each
+scope that a batch brought; nothing is ever rewritten. Reading applies the
+newest update per scope to the seed. Writers therefore can't undo each
+other's work, and the result doesn't depend on how updates were batched or
+how often they were applied.
+
+A changing batch adds one small file. To start over with a short history,
+seed a new folder from :func:`read_counts`.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.counts import COUNTS_COLUMNS, with_window_end
 
-
-def version_path(table_dir: str, version: int) -> str:
-    return f"{table_dir.rstrip('/')}/version={version}"
+UPDATES = "scope string, window_end timestamp, emitted_at timestamp, update_id long, unq_count long, applied_at timestamp"
 
 
-def _versions(spark: SparkSession, table_dir: str) -> DataFrame | None:
+def _newest(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest applied update of each scope: ``scope`` and a struct ``new``."""
     try:
-        return spark.read.parquet(table_dir)
+        updates = spark.read.schema(UPDATES).option("recursiveFileLookup", "true").parquet(f"{table_dir.rstrip('/')}/updates")
     except AnalysisException as err:
-        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-
-
-def latest_version(spark: SparkSession, table_dir: str, at_most: int | None = None) -> int | None:
-    """Number of the newest version (no newer than ``at_most``), or None when there is none."""
-    df = _versions(spark, table_dir)
-    if df is None:
-        return None
-    if at_most is not None:
-        df = df.where(F.col("version") <= at_most)
-    return df.agg(F.max("version")).first()[0]
-
-
-def read_counts(spark: SparkSession, table_dir: str, at_most: int | None = None) -> DataFrame:
-    """The counts table as of its newest version (no newer than ``at_most``).
-
-    When ``at_most`` is given and that very version exists (the usual case
-    for a stream: batch ``b`` reads what batch ``b - 1`` wrote), it is read
-    directly, without listing every version folder.
-    """
-    if at_most is not None:
-        try:
-            return spark.read.parquet(version_path(table_dir, at_most)).select(*COUNTS_COLUMNS)
-        except AnalysisException as err:
-            if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                raise
-    version = latest_version(spark, table_dir, at_most)
-    if version is None:
-        raise FileNotFoundError(f"no counts table in {table_dir}")
-    return spark.read.parquet(version_path(table_dir, version)).select(*COUNTS_COLUMNS)
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        updates = spark.createDataFrame([], UPDATES)
+    order = F.struct("window_end", "emitted_at", "update_id", "unq_count", "applied_at")
+    return updates.groupBy("scope").agg(F.max(order).alias("new"))
+
+
+def add_updates(winners: DataFrame, table_dir: str) -> None:
+    """Stores those of ``winners`` (one update per scope) that are newer than all stored before."""
+    key = ("window_end", "emitted_at", "update_id")
+    known = _newest(winners.sparkSession, table_dir).select("scope", F.struct(*(F.col(f"new.{c}") for c in key)).alias("known"))
+    fresh = winners.join(known, "scope", "left").where(F.col("known").isNull() | (F.struct(*key) > F.col("known")))
+    fresh = fresh.select("scope", *key, "unq_count", F.current_timestamp().alias("applied_at")).persist()
+    try:
+        if not fresh.isEmpty():
+            fresh.coalesce(1).write.parquet(f"{table_dir.rstrip('/')}/updates/{uuid.uuid4().hex}")
+    finally:
+        fresh.unpersist()
 
 
-def write_counts(counts: DataFrame, table_dir: str, version: int) -> None:
-    """Writes ``counts`` as version ``version`` in one job, replacing a partial or replayed one."""
-    counts.select(*COUNTS_COLUMNS).coalesce(1).write.mode("overwrite").parquet(version_path(table_dir, version))
+def read_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The counts table with every stored update applied."""
+    seed = spark.read.parquet(f"{table_dir.rstrip('/')}/seed")
+    newer = F.col("new").isNotNull() & (F.col("window_end").isNull() | (F.col("new.window_end") > F.col("window_end")))
+    taken = {"unq_count": "unq_count", "last_update_date": "applied_at", "window_end": "window_end"}
+    return seed.join(_newest(spark, table_dir), "scope", "left").select(*(
+        F.when(newer, F.col(f"new.{taken[c]}")).otherwise(F.col(c)).alias(c) if c in taken else F.col(c) for c in COUNTS_COLUMNS))
 
 
 def seed_counts(current: DataFrame, table_dir: str) -> None:
-    """Stores ``current`` as version 0 unless the table already has a version."""
-    spark = current.sparkSession
-    if latest_version(spark, table_dir) is None:
-        write_counts(with_window_end(current), table_dir, 0)
+    """Stores ``current`` as the table's rows unless it has some already."""
+    rows = with_window_end(current).select(*COUNTS_COLUMNS)
+    rows.coalesce(1).write.mode("ignore").parquet(f"{table_dir.rstrip('/')}/seed")

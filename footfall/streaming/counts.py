@@ -1,9 +1,9 @@
 """Streaming jobs that keep the counts table current.
 
 Both jobs end in ``foreachBatch``: each micro-batch is reduced to at most
-one winning update per scope and applied to the table as one new version.
-Applying is update-only and ignores ticks that are not newer than a row's
-own, so a batch replayed after a failure changes nothing more.
+one winning update per scope, which is stored if it is newer than what the
+table has. A batch replayed after a failure changes nothing more, and several
+streams may keep one table.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.operators.counts import apply_counts, counts_as_updates
+from footfall.operators.counts import counts_as_updates, usable_updates
 from footfall.operators.windows import DEFAULT_RSD
 from footfall.scopes import SCOPES, Scope
 from footfall.sources import counts_store
@@ -21,36 +21,11 @@ from footfall.streaming.windows import all_scopes_counts
 
 
 def apply_updates_batch(table_dir: str):
-    """A ``foreachBatch`` function applying emitted updates to the table in ``table_dir``.
-
-    Batch ``b`` reads the newest version up to ``b`` and writes version
-    ``b + 1`` when anything changes, so a replay of ``b`` rewrites the same
-    version from the same base.
-    """
+    """A ``foreachBatch`` function applying emitted updates to the table in ``table_dir``."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # The reduced frames are persisted (they hold at most one row per
-        # scope), so the micro-batch's plan runs once for all actions below.
-        winners = (batch.where(F.col("scope").isNotNull() & F.col("unq_count").isNotNull())
-                   .groupBy("scope").agg(F.max(F.struct("window_end", "emitted_at", "update_id", "unq_count")).alias("b"))
-                   .select(F.col("b.update_id").alias("update_id"), "scope", F.col("b.unq_count").alias("unq_count"),
-                           F.col("b.window_end").alias("window_end"), F.col("b.emitted_at").alias("emitted_at"))
-                   .persist())
-        updated = None
-        try:
-            if winners.isEmpty():
-                return
-            current = counts_store.read_counts(spark, table_dir, at_most=batch_id)
-            updated = apply_counts(current, winners).persist()
-            changed = updated.join(current.select("id", F.col("window_end").alias("old_end")), "id") \
-                .where(~F.col("window_end").eqNullSafe(F.col("old_end")))
-            if changed.isEmpty():
-                return
-            counts_store.write_counts(updated, table_dir, batch_id + 1)
-        finally:
-            winners.unpersist()
-            if updated is not None:
-                updated.unpersist()
+        best = F.max(F.struct("window_end", "emitted_at", "update_id", "unq_count")).alias("best")
+        winners = usable_updates(batch).groupBy("scope").agg(best).select("scope", "best.*")
+        counts_store.add_updates(winners, table_dir)
     return apply
 
 
