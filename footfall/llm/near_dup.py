@@ -9,8 +9,12 @@ rest is decided on the full sets.
 
 Exact copies are joined first and have one representative, so large groups
 of copies give no pairs at all. In each band, documents are first compared
-with one leader per bucket; after that, only those of a bucket that are still
-in different groups are compared with each other.
+with one leader per bucket. Those of a bucket that are still in different
+groups then form a cluster, and each is described by how it differs from the
+cluster's usual shingles. Two documents can only be linked if both differ
+little, which one comparison with the most usual document settles, or if they
+share some of their differences, by which they are joined. So thousands of
+variants of one text don't have to be compared with each other.
 """
 
 from __future__ import annotations
@@ -105,17 +109,17 @@ def sketch(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _sets(docs: DataFrame, size: int) -> DataFrame:
-    """The full shingle set of each row of ``id``, ``text``, as the bytes of its hashes in ascending order."""
+    """The full shingle set of each row of ``id``, ``text``, as hashes in ascending order, taken as unsigned."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch, 1):
                 hashes, _, count = shingles(piece.column(1), size)
-                ends = np.append(0, np.cumsum(count))
-                yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(
-                    [hashes[i:j].tobytes() for i, j in zip(ends[:-1], ends[1:])], pa.binary())], names=["id", "items"])
+                ends = pa.array(np.append(0, np.cumsum(count)), pa.int32())
+                items = pa.ListArray.from_arrays(ends, pa.array(hashes.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([piece.column(0), items], names=["id", "items"])
 
-    return docs.mapInArrow(run, "id long, items binary")
+    return docs.mapInArrow(run, "id long, items array<long>")
 
 
 def _alike(pairs: DataFrame, sketches: DataFrame, min_percent: int) -> DataFrame:
@@ -133,24 +137,81 @@ def _alike(pairs: DataFrame, sketches: DataFrame, min_percent: int) -> DataFrame
     return both.select("a", "b", "ra", "rb").mapInArrow(run, "a long, b long")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, min_percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """The ``pairs`` whose full sets are similar enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ok = []
             for a, b in zip(batch.column(2), batch.column(3)):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
+                a, b = (x.values.to_numpy().view(np.uint64) for x in (a, b))
                 both = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
                 ok.append(100 * both >= min_percent * (len(a) + len(b) - both))
             yield batch.select([0, 1]).filter(pa.array(ok, pa.bool_()))
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = materialize(_sets(docs.join(ids, "id", "left_semi"), size), "sets")
     both = pairs.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b")
     return both.select("a", "b", "sa", "sb").mapInArrow(run, "a long, b long")
 
 
+def _differences(sets: DataFrame, min_percent: int) -> DataFrame:
+    """How each of ``sets`` (``cluster``, ``id``, ``label``, ``items``) differs from its cluster's usual items.
+
+    Usual are the items of more than half of a cluster's sets. ``shared`` has
+    the differences that others of the cluster may have as well, rare ones
+    first, in an order that holds for the whole cluster; ``alone`` is the
+    number of the others. With ``excess`` = (100 + min_percent) * differences
+    - (100 - min_percent) * items, two sets are similar enough if and only if
+    their excesses add up to at most 2 * (100 + min_percent) * the number of
+    differences that they share.
+    """
+    sets = sets.withColumn("row", F.xxhash64("items"))  # rows may repeat an id
+    items = sets.select("cluster", "id", "row", F.explode("items").alias("item"))
+    sizes = sets.groupBy("cluster").agg(F.count("*").alias("sets"))
+    counts = items.groupBy("cluster", "item").agg(F.count("*").alias("holders")).where("holders > 1")
+    counts = materialize(counts.join(sizes, "cluster"), "holders")
+
+    def listed(rarity: str):
+        return F.sort_array(F.collect_set(F.struct(F.expr(rarity).alias("rarity"), "item")))["item"]
+
+    # At most twice as long as the cluster's average set.
+    usual = counts.where("2 * holders > sets").groupBy("cluster").agg(listed("sets - holders").alias("usual"))
+    extra = (items.join(counts.where("2 * holders <= sets"), ["cluster", "item"])
+             .groupBy("cluster", "id", "row").agg(listed("holders").alias("extra")))
+    none = F.array().cast("array<long>")
+    found = (sets.join(extra, ["cluster", "id", "row"], "left").join(usual, "cluster", "left")
+             .withColumns({"extra": F.coalesce("extra", none), "usual": F.coalesce("usual", none)})
+             .withColumn("missing", F.array_except("usual", "items"))
+             .withColumn("alone", F.expr("size(items) - size(extra) - (size(usual) - size(missing))"))
+             .withColumn("shared", F.concat("extra", "missing")))
+    excess = F.expr(f"{100 + min_percent}L * (alone + size(shared)) - {100 - min_percent}L * size(items)")
+    return found.select("cluster", "id", "label", "alone", "shared", excess.alias("excess"))
+
+
+def _links_within(sets: DataFrame, min_percent: int) -> tuple[DataFrame, DataFrame]:
+    """Certain links and pairs to check, between ``sets`` of one cluster and different labels.
+
+    Every link that is in neither joins two sets that the certain links join too.
+    """
+    apart = materialize(_differences(sets, min_percent), "differences")
+    nearest = apart.groupBy("cluster").agg(F.min(F.struct("excess", "id")).alias("nearest"))
+    apart = apart.join(nearest, "cluster").withColumn("near", F.expr("excess + nearest.excess <= 0"))
+    certain = apart.where("near AND id != nearest.id").select(F.col("nearest.id").alias("a"), F.col("id").alias("b"))
+
+    # Of two sets that must share k differences, each has one of these among all but its last k - 1. The one with
+    # the smaller excess knows a higher k, as the other's excess is no smaller than its own.
+    unit = 100 + min_percent
+    few = F.expr(f"alone + size(shared) + 1 - greatest(1, ceil(excess / {unit}))")
+    many = F.expr(f"alone + size(shared) + 1 - greatest(1, ceil((excess + nearest.excess) / {2 * unit}))")
+    rows = apart.withColumns({"few": few - F.col("alone"), "many": F.greatest(many - F.col("alone"), F.lit(0)).cast("int")})
+    rows = rows.select("cluster", "id", "label", "near", "excess", "few",
+                       F.posexplode(F.slice("shared", F.lit(1), F.col("many"))).alias("place", "item"))
+    rows = materialize(rows, "shared-differences")
+    lower = rows.where("place < few").select("cluster", "item", *(F.col(c).alias(f"{c}2") for c in ("id", "label", "near", "excess")))
+    pairs = rows.join(lower, ["cluster", "item"]).where(
+        "label != label2 AND NOT (near AND near2) AND (excess2 < excess OR excess2 = excess AND id2 < id)")
+    return certain, pairs.select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, doc_id: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
@@ -177,19 +238,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int =
 
     led = members.where("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
     led = materialize(_alike(led, sketches, min_percent), "pairs")
-    links = materialize(_confirmed(led, docs, shingle_words, min_percent), "confirmed")
+    ids = led.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = materialize(_sets(docs.join(ids, "id", "left_semi"), shingle_words), "sets")
+    links = materialize(_confirmed(led, sets, min_percent), "confirmed")
     groups = connected_components(links)
 
     label = F.coalesce("component", "id").alias("label")
-    labelled = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select("band", "key", "id", label)
+    labelled = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select("band", "key", "leader", "id", label)
     mixed = labelled.groupBy("band", "key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    rest = materialize(labelled.join(materialize(mixed.select("band", "key"), "mixed"), ["band", "key"]), "rest")
-    other = rest.toDF("band", "key", "id2", "label2")
-    apart = rest.join(other, ["band", "key"]).where("label < label2").select(
-        F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct()
-    apart = materialize(_alike(apart, sketches, min_percent), "pairs").join(led, ["a", "b"], "left_anti")
-    if not apart.isEmpty():
-        links = links.union(_confirmed(materialize(apart, "pairs"), docs, shingle_words, min_percent))
+    rest = materialize(labelled.join(mixed.select("band", "key"), ["band", "key"]).select("leader", "id", "label").distinct(), "rest")
+    if not rest.isEmpty():
+        clusters = connected_components(rest.select(F.col("leader").alias("a"), F.col("id").alias("b"))).toDF("id", "cluster")
+        apart = rest.select("id", "label").distinct().join(clusters, "id")
+        sets = materialize(_sets(docs.join(apart, "id", "left_semi"), shingle_words).join(apart, "id"), "sets")
+        certain, pairs = _links_within(sets, min_percent)
+        pairs = materialize(_alike(pairs, sketches, min_percent), "pairs").join(led, ["a", "b"], "left_anti")
+        links = links.union(certain).union(_confirmed(pairs, sets.select("id", "items"), min_percent))
         groups = connected_components(links)
 
     groups = groups.withColumnRenamed("node", "first")

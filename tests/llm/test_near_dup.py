@@ -42,3 +42,23 @@ def test_odd_ids_and_empty_table(documents, make_text):
     assert sorted((r.doc_id or 0, r.component_id, r.kept) for r in found if r.doc_id) == [(3, 3, True), (5, 3, False), (5, 3, False)]
     assert all(r.kept and r.component_id is None for r in found if not r.doc_id) and len(found) == 5
     assert near_duplicates(documents(["x"]).limit(0)).count() == 0
+
+
+def test_many_variants_of_one_text(documents, make_text):
+    """Variants close to the limit: most are linked to the text that they come from, if at all, and not to each other."""
+    rng = random.Random(4)
+    rows = []
+    for n_words, source in ((90, True), (90, False), (150, False)):
+        base = make_text(n_words).split()
+        for k in range(70):
+            words = base.copy()
+            for _ in range(rng.randint(2, 1 + n_words // 22)):
+                words[rng.randrange(n_words)] = make_text(1)
+            rows.append(" ".join(words))
+        rows += [" ".join(base)] * source
+    rng.shuffle(rows)
+    rows = list(enumerate(rows)) + [(500, None)]
+    expected = by_hand(rows, 4, 80)
+    assert 10 < sum(kept for _, _, kept in expected.values()) < 200
+    found = near_duplicates(documents(rows + rows[:9]), shingle_words=4)
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found.collect()} == expected
