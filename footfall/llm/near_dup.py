@@ -154,7 +154,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame
 
 
 def _differences(sets: DataFrame, min_percent: int) -> DataFrame:
-    """How each of ``sets`` (``cluster``, ``id``, ``label``, ``items``) differs from its cluster's usual items.
+    """How each of ``sets`` (``row``, ``cluster``, ``id``, ``label``, ``items``) differs from its cluster's usual items.
 
     Usual are the items of more than half of a cluster's sets. ``shared`` has
     the differences that others of the cluster may have as well, rare ones
@@ -164,21 +164,20 @@ def _differences(sets: DataFrame, min_percent: int) -> DataFrame:
     their excesses add up to at most 2 * (100 + min_percent) * the number of
     differences that they share.
     """
-    sets = sets.withColumn("row", F.xxhash64("items"))  # rows may repeat an id
-    items = sets.select("cluster", "id", "row", F.explode("items").alias("item"))
+    items = sets.select("cluster", "row", F.explode("items").alias("item"))
     sizes = sets.groupBy("cluster").agg(F.count("*").alias("sets"))
     counts = items.groupBy("cluster", "item").agg(F.count("*").alias("holders")).where("holders > 1")
     counts = materialize(counts.join(sizes, "cluster"), "holders")
 
     def listed(rarity: str):
-        return F.sort_array(F.collect_set(F.struct(F.expr(rarity).alias("rarity"), "item")))["item"]
+        return F.sort_array(F.collect_list(F.struct(F.expr(rarity).alias("rarity"), "item")))["item"]
 
     # At most twice as long as the cluster's average set.
     usual = counts.where("2 * holders > sets").groupBy("cluster").agg(listed("sets - holders").alias("usual"))
     extra = (items.join(counts.where("2 * holders <= sets"), ["cluster", "item"])
-             .groupBy("cluster", "id", "row").agg(listed("holders").alias("extra")))
+             .groupBy("row").agg(listed("holders").alias("extra")))
     none = F.array().cast("array<long>")
-    found = (sets.join(extra, ["cluster", "id", "row"], "left").join(usual, "cluster", "left")
+    found = (sets.join(extra, "row", "left").join(usual, "cluster", "left")
              .withColumns({"extra": F.coalesce("extra", none), "usual": F.coalesce("usual", none)})
              .withColumn("missing", F.array_except("usual", "items"))
              .withColumn("alone", F.expr("size(items) - size(extra) - (size(usual) - size(missing))"))
@@ -250,7 +249,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int =
     if not rest.isEmpty():
         clusters = connected_components(rest.select(F.col("leader").alias("a"), F.col("id").alias("b"))).toDF("id", "cluster")
         apart = rest.select("id", "label").distinct().join(clusters, "id")
-        sets = materialize(_sets(docs.join(apart, "id", "left_semi"), shingle_words).join(apart, "id"), "sets")
+        sets = _sets(docs.join(apart, "id", "left_semi"), shingle_words).join(apart, "id")
+        sets = materialize(sets.withColumn("row", F.monotonically_increasing_id()), "sets")  # ids may repeat
         certain, pairs = _links_within(sets, min_percent)
         pairs = materialize(_alike(pairs, sketches, min_percent), "pairs").join(led, ["a", "b"], "left_anti")
         links = links.union(certain).union(_confirmed(pairs, sets.select("id", "items"), min_percent))
