@@ -43,6 +43,21 @@ def init_counts(spark: SparkSession, scopes: tuple[Scope, ...] = SCOPES, now: dt
     return spark.createDataFrame([(i + 1, s.label, 0, now, None) for i, s in enumerate(scopes)], schema)
 
 
+def seed_missing_scopes(current: DataFrame, scopes: tuple[Scope, ...] = SCOPES, now: dt.datetime | None = None) -> DataFrame:
+    """``current`` (id, scope, unq_count, last_update_date) with a zero row for each scope that has none.
+
+    New rows take the ids after the greatest one, in scope order. Labels are
+    compared exactly.
+    """
+    labels = [s.label for s in scopes]
+    known = {r.scope for r in current.where(F.col("scope").isin(labels)).select("scope").distinct().collect()}
+    last = current.agg(F.max("id")).first()[0] or 0
+    missing = tuple(s for s in scopes if s.label not in known)
+    new = init_counts(current.sparkSession, missing, now).withColumn("id", F.col("id") + last)
+    columns = ["id", "scope", "unq_count", "last_update_date"]
+    return current.select(columns).union(new.select(columns))
+
+
 def with_window_end(current: DataFrame) -> DataFrame:
     """The counts table with a ``window_end`` column (null when it never had one)."""
     if "window_end" in current.columns:

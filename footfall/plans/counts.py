@@ -15,6 +15,7 @@ from footfall.operators import windows as W
 from footfall.plans.logs import access_lines, log_visits
 from footfall.plans.visitors import DEFAULT_AS_OF
 from footfall.scopes import SCOPES
+from footfall.session import materialize
 from footfall.sources import tables
 
 # --- Reference SQL -----------------------------------------------------------
@@ -45,6 +46,12 @@ def count_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_count_updates(spark, tables.table_path(tables_dir, "count_updates"))
 
 
+def counts_table_init(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Adds the scopes that an older installation's counts table lacks, and writes the result as a new table."""
+    old = tables.read_visit_counts(spark, tables.table_path(tables_dir, "old_visit_counts"))
+    return materialize(C.seed_missing_scopes(old), "seeded-counts")
+
+
 def counts_table_update(spark: SparkSession, tables_dir: str, now: Column | None = None) -> DataFrame:
     """The counts table after applying all emitted updates (newest tick per scope wins).
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from footfall.operators import lateness
 from footfall.operators import windows as W
 from footfall.scopes import SCOPES, scope
+from footfall.session import fresh_folder
 from footfall.sources import tables, topic
 
 # Defaults of the parameterised jobs.
@@ -97,6 +98,15 @@ def visitor_topic_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic.decode_messages(topic.distinct_records(topic_messages(spark, tables_dir)))
 
 
+def visitor_topic_write(spark: SparkSession, tables_dir: str, to_topic: str = topic.VISITOR_TOPIC) -> DataFrame:
+    """Copies the stored visitor messages to an empty topic, each record once, and reads them back as text."""
+    folder = fresh_folder(spark, "topic")
+    stored = topic.read_topic(spark, folder=tables.table_path(tables_dir, "visitor_messages"))
+    topic.copy_records(topic.distinct_records(stored), to_topic, folder)
+    written = topic.decode_messages(topic.read_topic(spark, topic=to_topic, folder=folder))
+    return written.select(F.lit(to_topic).alias("topic"), "partition", "offset", "key", "value")
+
+
 def count_visitors_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct visitors over all visits (0 when there are none)."""
     return visits(spark, tables_dir).agg(F.count_distinct("visitor_id").alias("unq_count"))

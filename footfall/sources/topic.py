@@ -87,6 +87,14 @@ def encode_messages(visitor_ids: DataFrame, id_col: str = "visitor_id", keyed: b
     return visitor_ids.select(*keep, F.lit(topic).alias("topic"), key.alias("key"), value.alias("value"))
 
 
+def copy_records(messages: DataFrame, topic: str, folder: str) -> None:
+    """Writes whole records to the message folder of ``topic``; each gets a new place, as on a topic."""
+    place = F.monotonically_increasing_id()  # the task in the upper bits, the row within it in the lower 33
+    moved = messages.withColumns({"topic": F.lit(topic), "partition": F.shiftright(place, 33).cast("int"),
+                                  "offset": place.bitwiseAND(F.lit((1 << 33) - 1))})
+    moved.select(TOPIC_SCHEMA.names).write.mode("error").parquet(folder)
+
+
 def publish(messages: DataFrame, *, folder: str | None = None, kafka_options: dict[str, str] | None = None,
             mode: str = "append") -> None:
     """Publish ``(topic, key, value)`` messages to the topic they name, or append them to a folder."""

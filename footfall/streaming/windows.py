@@ -93,18 +93,18 @@ def windowed_counts(visits: DataFrame, scope: Scope, rsd: float = DEFAULT_RSD, e
     return counts.select(*_bounds(F.col("window")), F.col("unq_count").cast("long"))
 
 
-def with_tick_markers(visits: DataFrame, scope: Scope, time_col: str = "ts", id_col: str = "visitor_id") -> DataFrame:
-    """Adds, for every visit, a marker row just before the visit's own tick.
+def with_tick_markers(visits: DataFrame, scope: Scope, delay_s: float = 0, time_col: str = "ts", id_col: str = "visitor_id") -> DataFrame:
+    """Adds, for every visit, a marker row just before the last tick that the visit closes.
 
-    The marker lies in the window ending at the last tick at or before the
-    visit, so that window is emitted (possibly with a count of 0) once the
+    That is the last tick at least ``delay_s``, the watermark's delay, before
+    the visit. The marker lies in the window ending there, so that window is emitted (possibly with a count of 0) once the
     watermark passes it, even when it holds no visit. This keeps a
     latest-count table falling to zero after quiet periods that later
     traffic closes. Markers keep the visitor id as key (so they spread like
     the visits) and are flagged in a ``marker`` column.
     """
     size = F.lit(scope.slide_s * MICROS)
-    us = F.unix_micros(F.col(time_col)) - F.lit(scope.offset_s * MICROS)
+    us = F.unix_micros(F.col(time_col)) - F.lit(scope.offset_s * MICROS + int(delay_s * 1000) * 1000)
     marker_ts = F.timestamp_micros(us - F.pmod(us, size) + F.lit(scope.offset_s * MICROS - 1))
     both = F.array(
         F.struct(F.col(time_col).alias("t"), F.col(id_col).alias("v"), F.lit(False).alias("m")),
@@ -125,7 +125,7 @@ def all_scopes_counts(visits: DataFrame, scopes: tuple[Scope, ...] = SCOPES, del
     """
     parts = []
     for s in scopes:
-        branch = with_tick_markers(visits, s, time_col, id_col) if tick_markers else visits
+        branch = with_tick_markers(visits, s, delay_s, time_col, id_col) if tick_markers else visits
         branch = with_watermark(branch, delay_s, time_col)
         parts.append(windowed_counts(branch, s, rsd, time_col=time_col, id_col=id_col)
                      .select(F.lit(s.label).alias("scope"), "*"))

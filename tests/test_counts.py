@@ -93,3 +93,14 @@ def test_broadcast_only_behind_the_row_check(spark, capsys):
     capsys.readouterr()
     C.broadcast_if_small(small, max_rows=3).explain(True)
     assert "broadcast" in capsys.readouterr().out.lower()
+
+
+def test_missing_scopes_are_added_once(spark):
+    label = [s.label for s in SCOPES]
+    old = spark.createDataFrame([(9, label[1], 5, T0), (4, label[1], None, None), (2, label[0].upper(), 7, T0), (12, None, 1, T0)],
+                                "id long, scope string, unq_count long, last_update_date timestamp")
+    seeded = C.seed_missing_scopes(old, now=NOW)
+    new = [(13 + i, name, 0, NOW) for i, name in enumerate([label[0], *label[2:]])]
+    assert sorted(map(tuple, seeded.collect())) == sorted([*map(tuple, old.collect()), *new])
+    assert C.seed_missing_scopes(seeded).count() == seeded.count() == 9
+    assert [r.id for r in C.seed_missing_scopes(old.limit(0)).orderBy("id").collect()] == [1, 2, 3, 4, 5, 6]

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from footfall.plans import counts, logs, streams, visitors
+from footfall.plans import counts, logs, streams, traffic, visitors
 from footfall.plans.sqltext import fill
 
 TABLES = ("access_lines", "visitor_messages", "visit_counts", "count_updates")
@@ -34,6 +34,9 @@ CASES = {
                                         logs.VISITOR_MESSAGES_ONCE_PER_POSITION_SQL),
     "visitors_by_log_time_last_30_minutes": (logs.visitors_by_log_time_last_30_minutes,
                                              logs.LOG_TIME_VISITORS_LAST_30_MINUTES_SQL),
+    "daily_traffic_report": (traffic.daily_traffic_report, traffic.DAILY_TRAFFIC_SQL),
+    "page_visitors": (traffic.page_visitors, traffic.PAGE_VISITORS_SQL),
+    "visitor_sessions": (traffic.visitor_sessions, fill(traffic.VISITOR_SESSIONS_SQL, gap=1800)),
     "visitor_topic_read": (visitors.visitor_topic_read, visitors.TOPIC_RECORDS_SQL),
     "count_visitors_exact": (visitors.count_visitors_exact, visitors.DISTINCT_VISITORS_SQL),
     "sliding_window": (visitors.sliding_window, fill(visitors.WINDOW_ASSIGNMENTS_SQL, length=1800, slide=60)),

@@ -86,6 +86,15 @@ def test_tick_markers_emit_empty_windows(spark, tmp_path):
     assert got[30] == 0 and got[12] == 0 and got[10] == 1
 
 
+def test_quiet_window_before_the_watermark_counts_zero(spark, tmp_path):
+    _write_files(str(tmp_path / "in"), [[(0, "a"), (100, "b")]])
+    visits = spark.readStream.schema("ts timestamp, visitor_id string").parquet(str(tmp_path / "in"))
+    counts = SW.all_scopes_counts(visits, (FIVE_SECONDS,), delay_s=10, tick_markers=True)
+    runner.run(runner.to_folder(counts, str(tmp_path / "out"), str(tmp_path / "cp")))
+    got = {int((r.window_end - EPOCH).total_seconds()): r.unq_count for r in spark.read.parquet(str(tmp_path / "out")).collect()}
+    assert max(got) == 90 and got[90] == 0
+
+
 def test_all_scopes_stream_equals_batch(spark, sf_dir, tmp_path):
     stream = streams.visitors_all_scopes_stream(spark, sf_dir, run_dir=str(tmp_path / "run"))
     from footfall.plans import visitors as visitor_jobs
