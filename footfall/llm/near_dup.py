@@ -183,7 +183,7 @@ def _differences(sets: DataFrame, min_percent: int) -> DataFrame:
              .withColumn("alone", F.expr("size(items) - size(extra) - (size(usual) - size(missing))"))
              .withColumn("shared", F.concat("extra", "missing")))
     excess = F.expr(f"{100 + min_percent}L * (alone + size(shared)) - {100 - min_percent}L * size(items)")
-    return found.select("cluster", "id", "label", "alone", "shared", excess.alias("excess"))
+    return found.select("row", "cluster", "id", "label", "alone", "shared", excess.alias("excess"))
 
 
 def _links_within(sets: DataFrame, min_percent: int) -> tuple[DataFrame, DataFrame]:
@@ -202,12 +202,18 @@ def _links_within(sets: DataFrame, min_percent: int) -> tuple[DataFrame, DataFra
     few = F.expr(f"alone + size(shared) + 1 - greatest(1, ceil(excess / {unit}))")
     many = F.expr(f"alone + size(shared) + 1 - greatest(1, ceil((excess + nearest.excess) / {2 * unit}))")
     rows = apart.withColumns({"few": few - F.col("alone"), "many": F.greatest(many - F.col("alone"), F.lit(0)).cast("int")})
-    rows = rows.select("cluster", "id", "label", "near", "excess", "few",
+    rows = rows.select("row", "cluster", "id", "label", "near", "excess", "few", F.size("shared").alias("size"),
                        F.posexplode(F.slice("shared", F.lit(1), F.col("many"))).alias("place", "item"))
     rows = materialize(rows, "shared-differences")
-    lower = rows.where("place < few").select("cluster", "item", *(F.col(c).alias(f"{c}2") for c in ("id", "label", "near", "excess")))
+    own = ("row", "id", "label", "near", "excess", "size", "place")
+    lower = rows.where("place < few").select("cluster", "item", *(F.col(c).alias(f"{c}2") for c in own))
+    # All sets of a cluster list their differences in one order, so what two share stands before or after in both.
+    after = "least(size - place, size2 - place2)"
     pairs = rows.join(lower, ["cluster", "item"]).where(
-        "label != label2 AND NOT (near AND near2) AND (excess2 < excess OR excess2 = excess AND id2 < id)")
+        "label != label2 AND NOT (near AND near2) AND (excess2 < excess OR excess2 = excess AND id2 < id) "
+        f"AND {2 * unit}L * (least(place, place2) + {after}) >= excess + excess2")
+    pairs = pairs.groupBy("row", "row2", "id", "id2", (F.col("excess") + F.col("excess2")).alias("excess")).agg(
+        F.count("*").alias("found"), F.min(F.expr(after)).alias("after")).where(f"{2 * unit}L * (found + after - 1) >= excess")
     return certain, pairs.select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct()
 
 
