@@ -23,7 +23,8 @@ HEADER = struct.Struct("<4sIIII")  # name, number of ids, lanes, number of symbo
 NAME = b"ids1"
 MAX_LANES, STEPS = 4096, 256
 CHOICE_BITS, SYMBOL_BITS, HASH_BITS = 12, 20, 18
-TRUST = 8  # levels of reliability
+TRUST_BITS = 3
+TRUST = 1 << TRUST_BITS  # levels of reliability
 U = np.uint64
 LOW_WORD, WORD = U(2**32 - 1), U(32)
 
@@ -33,8 +34,8 @@ class Model:
 
     def __init__(self, symbols: int, lanes: int):
         self.symbols = symbols
-        self.guess = [np.zeros(symbols, np.int32), np.zeros(1 << HASH_BITS, np.int32)]
-        self.trust = [np.zeros(symbols, np.int32), np.zeros(1 << HASH_BITS, np.int32)]
+        # The guess after each id and after each hashed pair, times TRUST, plus its reliability.
+        self.guesses = [np.zeros(symbols, np.int32), np.zeros(1 << HASH_BITS, np.int32)]
         self.last = self.before = np.zeros(lanes, np.int64)
         self.choices = np.tile([1, 1, 4], (TRUST * TRUST, 1)).astype(np.int64)
         self.counts = np.zeros(symbols, np.int64)
@@ -46,7 +47,7 @@ class Model:
         """Chances as whole numbers that add up to a power of two; each is at least 1."""
         total = np.cumsum(self.choices, axis=1)
         scaled = total * ((1 << CHOICE_BITS) - 3) // total[:, -1:] + np.arange(1, 4)
-        self.choice_ends = np.hstack([np.zeros((len(total), 1), np.int64), scaled]).astype(np.uint64)
+        self.choice_ends = np.hstack([np.zeros((len(total), 1), np.int64), scaled]).astype(np.uint64).ravel()
         counts = np.append(0, np.cumsum(self.counts * 16 + 1))
         room = (1 << SYMBOL_BITS) - self.symbols
         self.ends = (counts * room // counts[-1] + np.arange(self.symbols + 1)).astype(np.uint64)
@@ -59,25 +60,27 @@ class Model:
         return self.symbol_at[place.astype(np.int64)]
 
     def predict(self) -> np.ndarray:
-        """Row of ``choice_ends`` for each lane; the guesses are in ``first`` and ``second``."""
-        mixed = (self.before.astype(np.uint64) * U(0x9E3779B97F4A7C15) + self.last.astype(np.uint64)) * U(0xD1342543DE82EF95)
-        self.at = [self.last, (mixed >> U(64 - HASH_BITS)).astype(np.int64)]
-        self.second, self.first = (g[i] for g, i in zip(self.guess, self.at))
-        self.sure = [t[i] for t, i in zip(self.trust, self.at)]
-        return self.sure[1] * TRUST + self.sure[0]
+        """Where the chances of each lane begin in ``choice_ends``; the guesses are in ``first`` and ``second``."""
+        mixed = (self.before.view(np.uint64) * U(0x9E3779B97F4A7C15) + self.last.view(np.uint64)) * U(0xD1342543DE82EF95)
+        self.at = [self.last, (mixed >> U(64 - HASH_BITS)).view(np.int64)]
+        self.held = [g.take(i) for g, i in zip(self.guesses, self.at)]
+        self.second, self.first = (h >> TRUST_BITS for h in self.held)
+        low, high = (h & (TRUST - 1) for h in self.held)
+        return ((high << TRUST_BITS | low) << 2).astype(np.int64)
 
     def learn(self, ids: np.ndarray, rows: np.ndarray, kind: np.ndarray) -> None:
-        for guess, trust, at, said, sure in zip(self.guess, self.trust, self.at, (self.second, self.first), self.sure):
-            right = said == ids
-            guess[at] = np.where(right | (sure > 1), said, ids)
-            trust[at] = np.where(right, np.minimum(sure + 1, TRUST - 1), sure >> 1)
+        short = ids.astype(np.int32)
+        for guesses, at, said, held in zip(self.guesses, self.at, (self.second, self.first), self.held):
+            sure = held & (TRUST - 1)
+            wrong = np.where(sure > 1, said, short) << TRUST_BITS | sure >> 1
+            guesses[at] = np.where(said == short, held + (sure < TRUST - 1), wrong)
         self.before, self.last = self.last, ids
-        self.seen.append((ids, rows * 3 + kind))
+        self.seen.append((ids, rows + kind))
         self.step += 1
         if self.step % 32 == 0 or self.step & (self.step - 1) == 0:
             found, chosen = (np.concatenate(x) for x in zip(*self.seen))
             self.counts += np.bincount(found, minlength=self.symbols)
-            self.choices += np.bincount(chosen, minlength=self.choices.size).reshape(self.choices.shape)
+            self.choices += np.bincount(chosen, minlength=4 * len(self.choices)).reshape(-1, 4)[:, :3]
             self.seen = []
             self._tables()
 
@@ -105,18 +108,22 @@ def compress(ids: np.ndarray, symbols: int) -> bytes:
     if not len(ids):
         return head
     steps = -(-len(ids) // lanes)
-    table = np.zeros(steps * lanes, np.int64)
+    table = np.zeros(steps * lanes, np.int32)
     table[:len(ids)] = ids
     table = np.ascontiguousarray(table.reshape(lanes, steps).T)
     model = Model(symbols, lanes)
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
     out_lanes, out_words = [], []
     for now in table:
+        now = now.astype(np.int64)
         rows = model.predict()
-        kind = np.where(now == model.first, 0, np.where(now == model.second, 1, 2))
-        low, width = _narrow(low, width, width >> U(CHOICE_BITS), model.choice_ends[rows, kind], model.choice_ends[rows, kind + 1])
+        other = now != model.first
+        kind = other.astype(np.int64) + (other & (now != model.second))
+        chosen = rows + kind
+        low, width = _narrow(low, width, width >> U(CHOICE_BITS), model.choice_ends.take(chosen), model.choice_ends.take(chosen + 1))
         new = np.flatnonzero(kind == 2)
-        low[new], width[new] = _narrow(low[new], width[new], width[new] >> U(SYMBOL_BITS), model.ends[now[new]], model.ends[now[new] + 1])
+        fresh = now[new]
+        low[new], width[new] = _narrow(low[new], width[new], width[new] >> U(SYMBOL_BITS), model.ends.take(fresh), model.ends.take(fresh + 1))
         full = _full(low, width)
         out_lanes.append(full)
         out_words.append(low[full] >> WORD)
@@ -126,7 +133,7 @@ def compress(ids: np.ndarray, symbols: int) -> bytes:
     # A reader is two words ahead in each lane, so words are stored in the order in which it asks for them.
     every = np.arange(lanes)
     asked = np.concatenate(out_lanes)
-    lane = np.concatenate([asked, every, every])
+    lane = np.concatenate([asked, every, every]).astype(np.uint16)
     words = np.concatenate([*out_words, low >> WORD, low & LOW_WORD]).astype("<u4")
     order = np.argsort(lane, kind="stable")
     begin = np.searchsorted(lane[order], every)
@@ -145,19 +152,18 @@ def decompress(block: bytes) -> np.ndarray:
         return np.zeros(0, "<u4")
     stream = np.frombuffer(block, "<u4", offset=HEADER.size).astype(np.uint64)
     steps, place = -(-n // lanes), 2 * lanes
-    table = np.zeros((steps, lanes), np.int64)
+    table = np.zeros((steps, lanes), "<u4")
     model = Model(symbols, lanes)
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
     code = stream[:lanes] << WORD | stream[lanes:place]
     for step in range(steps):
         rows = model.predict()
         part = width >> U(CHOICE_BITS)
-        at = np.minimum((code - low) // part, U((1 << CHOICE_BITS) - 1))
-        ends = model.choice_ends[rows]
-        kind = (at >= ends[:, 1]).astype(np.int64) + (at >= ends[:, 2])
-        now = np.where(kind == 0, model.first, model.second)
-        every = np.arange(lanes)
-        low, width = _narrow(low, width, part, ends[every, kind], ends[every, kind + 1])
+        above = code - low
+        kind = (above >= part * model.choice_ends.take(rows + 1)).astype(np.int64) + (above >= part * model.choice_ends.take(rows + 2))
+        now = np.where(kind == 0, model.first, model.second).astype(np.int64)
+        chosen = rows + kind
+        low, width = _narrow(low, width, part, model.choice_ends.take(chosen), model.choice_ends.take(chosen + 1))
         new = np.flatnonzero(kind == 2)
         part = width[new] >> U(SYMBOL_BITS)
         found = model.look_up(np.minimum((code[new] - low[new]) // part, U((1 << SYMBOL_BITS) - 1)))
@@ -172,7 +178,7 @@ def decompress(block: bytes) -> np.ndarray:
         width[full] <<= WORD
         model.learn(now, rows, kind)
         table[step] = now
-    ids = table.T.ravel()[:n].astype("<u4")
+    ids = table.T.ravel()[:n]
     if zlib.crc32(ids.tobytes()) != checksum:
         raise ValueError("checksum of a block of ids doesn't match")
     return ids
