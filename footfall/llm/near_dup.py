@@ -36,6 +36,7 @@ BUCKETS, PER_BAND, MANTISSA = 128, 4, 10
 CHANCE = 2.0**-MANTISSA / 3
 # The estimate from 128 registers has a standard error of at most 0.044; pairs more than this below the limit are dropped.
 MARGIN = 0.2
+CLUSTER_PARTS = 64
 
 _borrow = np.argsort(np.random.default_rng(11).random((BUCKETS, BUCKETS)), axis=1)
 
@@ -153,6 +154,16 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame
     return both.select("a", "b", "sa", "sb").mapInArrow(run, "a long, b long")
 
 
+def _with_cluster(rows: DataFrame, clusters: DataFrame) -> DataFrame:
+    """``rows`` (``row``, ``cluster``, ...) with the columns of ``clusters``, which has at most one row per cluster.
+
+    Rows of a large cluster are dealt over many tasks; each gets a copy of the cluster's row.
+    """
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("row"), F.lit(CLUSTER_PARTS)))
+    parts = rows.select("cluster", "part").distinct().join(clusters, "cluster")
+    return rows.join(parts, ["cluster", "part"], "left").drop("part")
+
+
 def _differences(sets: DataFrame, min_percent: int) -> DataFrame:
     """How each of ``sets`` (``row``, ``cluster``, ``id``, ``label``, ``items``) differs from its cluster's usual items.
 
@@ -177,7 +188,7 @@ def _differences(sets: DataFrame, min_percent: int) -> DataFrame:
     extra = (items.join(counts.where("2 * holders <= sets"), ["cluster", "item"])
              .groupBy("row").agg(listed("holders").alias("extra")))
     none = F.array().cast("array<long>")
-    found = (sets.join(extra, "row", "left").join(usual, "cluster", "left")
+    found = (_with_cluster(sets, usual).join(extra, "row", "left")
              .withColumns({"extra": F.coalesce("extra", none), "usual": F.coalesce("usual", none)})
              .withColumn("missing", F.array_except("usual", "items"))
              .withColumn("alone", F.expr("size(items) - size(extra) - (size(usual) - size(missing))"))
@@ -193,7 +204,7 @@ def _links_within(sets: DataFrame, min_percent: int) -> tuple[DataFrame, DataFra
     """
     apart = materialize(_differences(sets, min_percent), "differences")
     nearest = apart.groupBy("cluster").agg(F.min(F.struct("excess", "id")).alias("nearest"))
-    apart = apart.join(nearest, "cluster").withColumn("near", F.expr("excess + nearest.excess <= 0"))
+    apart = _with_cluster(apart, nearest).withColumn("near", F.expr("excess + nearest.excess <= 0"))
     certain = apart.where("near AND id != nearest.id").select(F.col("nearest.id").alias("a"), F.col("id").alias("b"))
 
     # Of two sets that must share k differences, each has one of these among all but its last k - 1. The one with
