@@ -4,6 +4,8 @@ Five figures of each document form a vector. For every language and source,
 the minimum-covariance-determinant estimate gives the centre and spread of
 the most typical three quarters of documents, whatever the rest looks like.
 Documents too far from the centre, measured by that spread, are rejected.
+Where a source has too few documents for an estimate of its own, that of the
+language decides, and where the language has too few, that of all documents.
 """
 
 from __future__ import annotations
@@ -28,7 +30,8 @@ SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 
 TYPICAL = 0.75  # share of a group's documents that its centre and spread are taken from
 STEPS = 4
-MIN_DOCS = 100  # smaller groups give no usable spread; none of their documents is an outlier
+MIN_DOCS = 100  # smaller groups give no usable spread; their documents are judged by a wider group
+LEVEL = ["_level", "_lang", "_source"]  # 0: a source in a language, 1: a language, 2: all documents
 # The most typical three quarters of a five-dimensional normal sample have about this share of its variance.
 SHRINK = 0.62
 # Added to the variance of each figure, so that one that hardly varies doesn't reject what differs a little.
@@ -114,11 +117,10 @@ def typical_documents(rows: DataFrame, keys: list[str], size: int) -> DataFrame:
 
     It starts from the documents nearest to the group's medians. Each step
     takes the mean and covariance of the nearest ``TYPICAL`` share, which
-    never makes the determinant larger. Groups under ``MIN_DOCS`` rows are
-    left out.
+    never makes the determinant larger.
     """
     middle = [F.percentile_approx(F.get("x", F.lit(i)), [0.25, 0.5, 0.75], 1000) for i in range(size)]
-    start = rows.groupBy(*keys).agg(F.count("*").alias("n"), F.array(*middle).alias("q")).where(F.col("n") >= MIN_DOCS)
+    start = rows.groupBy(*keys).agg(F.array(*middle).alias("q"))
     triangle = combinations_with_replacement(range(size), 2)
     width = lambda i: (F.get(F.get("q", F.lit(i)), F.lit(2)) - F.get(F.get("q", F.lit(i)), F.lit(0))) / 1.35
     found = start.select(*keys, F.transform("q", lambda q: F.get(q, F.lit(1))).alias("centre"), F.array(*(
@@ -126,11 +128,35 @@ def typical_documents(rows: DataFrame, keys: list[str], size: int) -> DataFrame:
     for _ in range(STEPS):
         found = materialize(found, "estimates")
         near = rows.join(found, keys).withColumn("far", _distance(size))
-        limit = near.groupBy(*keys).agg(F.percentile_approx("far", TYPICAL, 1000).alias("limit"))
+        # Written out, its size is known before the join, and a small one doesn't move the vectors.
+        limit = materialize(near.groupBy(*keys).agg(F.percentile_approx("far", TYPICAL, 1000).alias("limit")), "limits")
         found = _estimate(near.select(*keys, "x", "far").join(limit, keys).where("far <= limit"), keys, size, SHRINK)
     return materialize(found, "estimates")
 
 
+def estimates_by_source(rows: DataFrame) -> DataFrame:
+    """Centre and precision for every ``_lang`` and ``_source`` of the vectors ``x``.
+
+    They are those of the narrowest group with ``MIN_DOCS`` rows: the source in
+    its language, the language, or all rows, however few.
+    """
+    keys = LEVEL[1:]
+    sizes = materialize(rows.groupBy(*keys).agg(F.count("*").alias("n")), "sizes")
+    level = F.when(F.col("n") >= MIN_DOCS, 0).when(F.col("n_lang") >= MIN_DOCS, 1).otherwise(2)
+    sizes = sizes.join(sizes.groupBy("_lang").agg(F.sum("n").alias("n_lang")), "_lang")
+    judged = materialize(sizes.select(*keys, level.alias("level")), "levels")
+
+    def group(level: Column) -> Column:
+        return F.struct(level.alias("_level"), F.when(level < 2, F.col("_lang")).otherwise("").alias("_lang"),
+                        F.when(level < 1, F.col("_source")).otherwise("").alias("_source"))
+
+    judged = judged.select(F.struct(*keys).alias("of"), group(F.col("level")).alias("by")).select("of", "by.*")
+    members = rows.select("x", F.explode(F.array(*(group(F.lit(k)) for k in range(3)))).alias("by")).select("by.*", "x")
+    members = materialize(members.join(judged.select(*LEVEL).distinct(), LEVEL, "left_semi"), "vectors")
+    found = typical_documents(members, LEVEL, len(COUNTS))
+    return materialize(judged.join(found, LEVEL).select("of.*", "centre", "precision"), "estimates")
+
+
 def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source", min_words: int = 50,
                   max_repeat_percent: int = 50) -> DataFrame:
     """``docs``, without the text, with ``COUNTS``, ``base_failed`` and ``kept``.
@@ -138,7 +164,7 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", sourc
     A document fails the base rules if it has under ``min_words`` words, or
     if over ``max_repeat_percent`` of them lie in three-word sequences that
     it holds twice or more. Of the rest, outliers of their language and
-    source aren't kept. Null languages and sources are groups like any other;
+    source aren't kept; see :func:`estimates_by_source` for small ones. Null languages and sources are groups like any other;
     a null text has no words.
     """
 
@@ -148,13 +174,12 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", sourc
     names = {*COUNTS, "base_failed", "kept"}
     docs = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c not in names or c == text))
     rest = [F.col(f"`{c}`") for c in docs.columns if c != text]
-    keys = ["_lang", "_source"]
     counted = with_text_columns(docs, text, [T.StructField(c, T.LongType()) for c in COUNTS], worker, keep_text=False)
     n = F.col("n_words")
     failed = (n < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n)
     counted = materialize(counted.withColumn("base_failed", failed), "counts").withColumns({
         "_lang": F.coalesce(F.col(lang).cast("string"), F.lit("")), "_source": F.coalesce(F.col(source).cast("string"), F.lit("")),
         "x": F.array(*_figures())})
-    found = typical_documents(counted.where("NOT base_failed").select(*keys, "x"), keys, len(COUNTS))
+    found = estimates_by_source(counted.where("NOT base_failed").select("_lang", "_source", "x"))
     outlier = F.coalesce(_distance(len(COUNTS)) > MAX_DISTANCE, F.lit(False))
-    return counted.join(found, keys, "left").select(*rest, *COUNTS, "base_failed", (~F.col("base_failed") & ~outlier).alias("kept"))
+    return counted.join(found, ["_lang", "_source"], "left").select(*rest, *COUNTS, "base_failed", (~F.col("base_failed") & ~outlier).alias("kept"))

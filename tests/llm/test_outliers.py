@@ -25,7 +25,7 @@ def test_counts_match_plain_python(documents, make_text):
     for i, text in enumerate(texts):
         assert tuple(found[i][c] for c in COUNTS) == by_hand(text)
         assert found[i].base_failed == (found[i].n_words < 50 or found[i].n_repeat_words * 2 > found[i].n_words)
-        assert found[i].kept == (not found[i].base_failed)  # the group is too small for outliers
+        assert found[i].kept == (not found[i].base_failed)  # none is far from the others
 
 
 @pytest.mark.parametrize("lang", ["en", None])
@@ -38,5 +38,14 @@ def test_outliers_of_a_group_are_rejected(spark, make_text, lang):
     assert {r.doc_id for r in found if not r.kept} == set(range(400, 460))
 
 
+def test_small_groups_are_judged_by_wider_ones(spark, make_text):
+    # Made-up prose, and made-up junk in a source and in a language that have few documents.
+    rows = [(i, make_text(60 + i % 200), "en", f"s{i % 40}") for i in range(400)]
+    junk = " ".join(f"{w} #$%" for w in make_text(80).split())
+    rows += [(400, junk, "en", "s1"), (401, junk, "de", "s1"), (402, make_text(90), "de", "s1"), (403, junk, None, None)]
+    found = judge_quality(spark.createDataFrame(rows, "doc_id int, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in found if not r.kept} == {400, 401, 403}
+
+
 def test_empty_table(documents):
     assert judge_quality(documents(["x"]).limit(0).selectExpr("*", "'en' lang")).count() == 0
