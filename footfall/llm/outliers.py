@@ -2,7 +2,7 @@
 
 Five figures of each document form a vector. For every language and source,
 the minimum-covariance-determinant estimate gives the centre and spread of
-the most typical three quarters of documents, whatever the rest looks like.
+the most typical half of documents, whatever the rest looks like.
 Documents too far from the centre, measured by that spread, are rejected.
 Where a source has too few documents for an estimate of its own, that of the
 language decides, and where the language has too few, that of all documents.
@@ -28,12 +28,14 @@ from footfall.session import materialize
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 
-TYPICAL = 0.75  # share of a group's documents that its centre and spread are taken from
+# Share of a group's documents that its centre and spread are taken from. Junk must stay below the remaining share.
+TYPICAL = 0.5
 STEPS = 4
 MIN_DOCS = 100  # smaller groups give no usable spread; their documents are judged by a wider group
 LEVEL = ["_level", "_lang", "_source"]  # 0: a source in a language, 1: a language, 2: all documents
-# The most typical three quarters of a five-dimensional normal sample have about this share of its variance.
-SHRINK = 0.62
+# Share of a group's variance that its typical half is taken to have. In a five-dimensional normal sample it is 0.52;
+# figures of real texts have longer tails.
+SHRINK = 0.38
 # Added to the variance of each figure, so that one that hardly varies doesn't reject what differs a little.
 FLOOR = 0.1
 # Squared distance beyond which a document is rejected: 1 of 10 million in a normal sample of five dimensions.

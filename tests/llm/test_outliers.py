@@ -38,6 +38,14 @@ def test_outliers_of_a_group_are_rejected(spark, make_text, lang):
     assert {r.doc_id for r in found if not r.kept} == set(range(400, 460))
 
 
+def test_junk_may_be_two_fifths_of_a_group(spark, make_text):
+    # Made-up prose and junk.
+    rows = [(i, make_text(60 + i % 200), "en", "s") for i in range(240)]
+    rows += [(i, " ".join(f"{w} #$%" for w in make_text(60 + i % 200).split()), "en", "s") for i in range(240, 400)]
+    found = judge_quality(spark.createDataFrame(rows, "doc_id int, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in found if not r.kept} == set(range(240, 400))
+
+
 def test_small_groups_are_judged_by_wider_ones(spark, make_text):
     # Made-up prose, and made-up junk in a source and in a language that have few documents.
     rows = [(i, make_text(60 + i % 200), "en", f"s{i % 40}") for i in range(400)]
