@@ -77,12 +77,13 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang",
                     max_docs: int = 20_000) -> dict[str, np.ndarray]:
     """A unit vector for each language, from rows that have text and language.
 
-    About ``max_docs`` rows are drawn at random if there are more. What comes
-    back to the driver is one vector per task and language.
+    Of a language with more than ``max_docs`` rows, about that many are drawn
+    at random; rarer ones are learned from all of theirs. What comes back to
+    the driver is one vector per task and language.
     """
     docs = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(text, lang)
-    share = max_docs / max(docs.count(), 1)
-    docs = docs if share >= 1 else docs.sample(share, seed=1)
+    shares = {r[0]: min(max_docs / r[1], 1.0) for r in docs.groupBy(lang).agg(F.count("*")).collect()}
+    docs = docs if all(share == 1 for share in shares.values()) else docs.sampleBy(lang, shares, seed=1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}

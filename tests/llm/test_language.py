@@ -25,3 +25,8 @@ def test_nothing_learned(spark):
     assert learn_languages(none) == {}
     assert identify_language(spark.createDataFrame([("a", "some text")], "lang string, text string"), {}).first().lang_pred == UNKNOWN
     assert identify_language(none, {}).count() == 0
+
+
+def test_rare_languages_are_learned(spark, make_text):
+    rows = [(make_text(5), "common") for _ in range(3000)] + [("qua zwo vry", "rare")]
+    assert set(learn_languages(spark.createDataFrame(rows, "text string, lang string"), max_docs=30)) == {"common", "rare"}
