@@ -18,6 +18,8 @@ from footfall.llm.queries import BYTE_BPE_RANKS
 from footfall.session import materialize
 from footfall.sources.tables import table_path
 
+LEAK_CHARS = 20  # shorter items, of a word or a few, also occur in documents that never saw the benchmark
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with text in one of the languages that the table's own ``lang`` values teach."""
@@ -38,8 +40,9 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
-    leaks = find_leaks(docs, spark.read.parquet(table_path(sf_dir, "benchmark"))).select("doc_id").distinct()
+    """Documents that contain no benchmark item of ``LEAK_CHARS`` characters or more."""
+    leaks = find_leaks(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
+    leaks = leaks.where(F.col("item_chars") >= LEAK_CHARS).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -3,7 +3,7 @@
 An item may differ in a bounded number of single-character edits. Cut into
 one piece more than that, at least one piece must occur unchanged. All pieces
 are looked for at once; around each hit, the edit distance of the whole item
-decides.
+decides. Short items must occur unchanged, as whole words.
 """
 
 from __future__ import annotations
@@ -49,18 +49,25 @@ def least_distance(masks: dict[str, int], size: int, text: str) -> int:
     return best
 
 
+def whole_words(text: str, begin: int, end: int) -> bool:
+    """Whether no word of ``text`` goes on across ``begin`` or ``end``."""
+    return not any(text[at - 1:at].isalnum() and text[at:at + 1].isalnum() for at in (begin, end))
+
+
 class Finder:
-    """Looks for all ``items`` (id, plain text) in a text."""
+    """Looks for all ``items`` (id and length, plain text) in a text; those under ``min_chars`` only as exact whole words."""
 
-    def __init__(self, items: list[tuple[int, str]], max_error_percent: int):
+    def __init__(self, items: list[tuple[tuple[int, int], str]], max_error_percent: int, min_chars: int):
         import ahocorasick
 
+        self.min_chars = min_chars
+
         self.items = []
         pieces = defaultdict(list)
         for key, text in items:
-            errors = len(text) * max_error_percent // 100
+            errors = len(text) * max_error_percent // 100 if len(text) >= min_chars else 0
             masks: dict[str, int] = defaultdict(int)
-            for i, char in enumerate(text):
+            for i, char in enumerate(text if errors else ""):
                 masks[char] |= 1 << i
             cuts = [len(text) * k // (errors + 1) for k in range(errors + 2)]
             for start, end in zip(cuts, cuts[1:]):
@@ -71,8 +78,8 @@ class Finder:
             self.pieces.add_word(piece, places)
         self.pieces.make_automaton()
 
-    def find(self, text: str) -> dict[int, int]:
-        """Ids of the items in ``text`` and the fewest edits that each was found with."""
+    def find(self, text: str) -> dict[tuple[int, int], int]:
+        """Ids and lengths of the items in ``text`` and the fewest edits that each was found with."""
         text, found, tried = plain(text), {}, set()
         if not len(self.pieces):
             return found
@@ -84,7 +91,8 @@ class Finder:
                     continue
                 tried.add((at, begin))
                 if text.startswith(item, max(begin, 0)) and begin >= 0:
-                    found[key] = 0
+                    if len(item) >= self.min_chars or whole_words(text, begin, begin + len(item)):
+                        found[key] = 0
                 elif errors:
                     distance = least_distance(masks, len(item), text[max(begin - errors, 0):begin + len(item) + errors])
                     if distance <= errors:
@@ -94,36 +102,36 @@ class Finder:
 
 def find_leaks(docs: DataFrame, items: DataFrame, max_error_percent: int = 5, min_chars: int = 40, doc_id: str = "doc_id",
                text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
-    """``doc_id``, ``item_id`` and ``distance`` for each of ``items`` that a document contains.
+    """``doc_id``, ``item_id``, ``distance`` and ``item_chars`` for each of ``items`` that a document contains.
 
     Case and the kind of white space don't matter. ``distance`` is the fewest
     edits found, at most ``max_error_percent`` of the item's characters.
-    Items under ``min_chars`` characters can't be told from ordinary prose
-    and are left out, as are nulls. Rows that repeat an id give a row each.
+    Items under ``min_chars`` characters are found only unchanged and as whole
+    words. The shortest may be ordinary prose; ``item_chars``, the item's
+    length, lets the caller decide. Nulls are left out. Rows that repeat an id give a row each.
     The items are looked for in blocks of a fixed size, one pass for each.
     """
     size = F.length("text")
     items = items.select(F.col(item_id).cast("long").alias("item_id"), F.col(item_text).cast("string").alias("text"))
-    items = items.where(size >= min_chars).where("item_id IS NOT NULL").distinct()
-    total = items.agg(F.sum(size)).first()[0] or 0
+    items = items.where("text IS NOT NULL AND item_id IS NOT NULL").distinct()
+    total = items.agg(F.sum(F.greatest(size, F.lit(min_chars)))).first()[0] or 0  # a short item takes memory too
     blocks = int(total // BLOCK_CHARS + 1)
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text")).where("text IS NOT NULL")
 
     found = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
-        known = [(r.item_id, plain(r.text)) for r in rows]
-        known = [(key, value) for key, value in known if len(value) >= min_chars]
+        known = [((r.item_id, len(value)), value) for r in rows if (value := plain(r.text))]
 
         def run(batches: Iterator[pa.RecordBatch], known=known) -> Iterator[pa.RecordBatch]:
-            finder = Finder(known, max_error_percent)
+            finder = Finder(known, max_error_percent, min_chars)
             for batch in batches:
-                hits = [(key.as_py(), item, distance) for key, value in zip(*batch.columns)
-                        for item, distance in finder.find(value.as_py()).items()]
-                yield pa.RecordBatch.from_arrays([pa.array([h[k] for h in hits], pa.int64()) for k in range(3)],
-                                                 names=["doc_id", "item_id", "distance"])
+                hits = [(key.as_py(), item, distance, size) for key, value in zip(*batch.columns)
+                        for (item, size), distance in finder.find(value.as_py()).items()]
+                yield pa.RecordBatch.from_arrays([pa.array([h[k] for h in hits], pa.int64()) for k in range(4)],
+                                                 names=["doc_id", "item_id", "distance", "item_chars"])
 
-        part = docs.mapInArrow(run, "doc_id long, item_id long, distance long")
+        part = docs.mapInArrow(run, "doc_id long, item_id long, distance long, item_chars long")
         part = materialize(part, "leaks") if blocks > 1 else part
         found = part if found is None else found.union(part)
     return found

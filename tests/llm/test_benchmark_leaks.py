@@ -33,13 +33,19 @@ def test_finds_what_comparing_everything_finds(spark, documents, make_text, monk
             leak[at] = rng.choice(["", "#", leak[at] + "#"])
         texts.append(f"{make_text(k % 9)} {''.join(leak).upper()}\n {make_text(8)}")
     table = spark.createDataFrame([*enumerate(items), (90, None), (None, items[0]), (91, "too short"), (0, items[0])], "item_id long, text string")
-    expected = {(i, k, d) for i, t in enumerate(texts) for k, item in enumerate(items)
+    expected = {(i, k, d, len(item)) for i, t in enumerate(texts) for k, item in enumerate(items)
                 if (d := table_distance(item, plain(t or ""))) <= len(item) * 5 // 100}
     assert {tuple(r) for r in find_leaks(documents(texts), table).collect()} == expected and len(expected) > 20
     monkeypatch.setattr(benchmark_leaks, "BLOCK_CHARS", 300)
     assert {tuple(r) for r in find_leaks(documents(texts), table).collect()} == expected
 
 
+def test_short_items_are_found_as_whole_words(spark, documents):
+    table = spark.createDataFrame([(1, "Who wrote  Emma?"), (2, "art"), (3, " ")], "item_id long, text string")
+    texts = ["So: who wrote emma? Austen.", "who wrote emme?", "a party, then art", "party"]
+    assert {tuple(r) for r in find_leaks(documents(texts), table).collect()} == {(0, 1, 0, 15), (2, 2, 0, 3)}
+
+
 def test_empty_tables(spark, documents):
     none = spark.createDataFrame([], "item_id long, text string")
     assert find_leaks(documents(["some text"]), none).count() == 0
