@@ -46,14 +46,25 @@ def fitting_rule(url_host: Column, url_path: Column, rules: Sequence[tuple[str,
     return fits
 
 
+def full_link(link: Column, page: Column) -> Column:
+    """``link`` as seen from the address ``page``; one with a scheme, or to a part of the page, stays as it is."""
+    place = F.regexp_extract(link, r"(?s)^[^?#]*", 0)
+    folder = F.regexp_extract(path(page), r"(?s)^.*/", 0)
+    full = (F.when(place == "", path(page)).when(F.startswith(place, F.lit("/")), place)
+            .otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), place)))
+    parts = F.aggregate(F.split(F.regexp_replace(full, r"(/\.\.?)$", "$1/"), "/"), F.array().cast("array<string>"), lambda above, part: (
+        F.when(part == "..", F.slice(above, 1, F.greatest(F.size(above) - 1, F.lit(1))))
+        .when(part == ".", above).otherwise(F.concat(above, F.array(part)))))
+    return (F.when(F.startswith(link, F.lit("//")), F.concat(F.lit("http:"), link))
+            .when(link.rlike(r"^([A-Za-z][A-Za-z0-9+.-]*:|#)"), link)
+            .otherwise(F.concat(F.lit("http://"), host(page), F.array_join(parts, "/"), F.regexp_extract(link, r"(?s)^[^?#]*(.*)", 1))))
+
+
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Links from each page to its canonical address and to where it forwards, as ``source``, ``target``."""
     links = pages.select(F.col(url).alias("source"), F.explode(F.array(
         F.regexp_extract(html, CANONICAL, 1), F.regexp_extract(html, FORWARD, 1))).alias("link")).where("link != ''")
-    target = (F.when(F.startswith("link", F.lit("//")), F.concat(F.lit("http:"), "link"))
-              .when(F.startswith("link", F.lit("/")), F.concat(F.lit("http://"), host(F.col("source")), "link"))
-              .otherwise(F.col("link")))
-    return links.select("source", target.alias("target"))
+    return links.select("source", full_link(F.col("link"), F.col("source")).alias("target"))
 
 
 def judge_pages(pages: DataFrame, links: DataFrame, rules: Sequence[tuple[str, str]], url: str = "url") -> DataFrame:

@@ -29,3 +29,10 @@ def test_rules_aliases_and_odd_addresses(spark):
 def test_repeated_pages_stay_and_no_rules_allow_all(spark):
     pages = spark.createDataFrame([("http://a.net/1", "")] * 3, "url string, html string")
     assert [r.verdict for r in judge_pages(pages, page_links(pages), []).collect()] == ["allow"] * 3
+
+
+def test_relative_links(spark):
+    links = {"b.html": "/x/b.html", "../c?d=http://e/..": "/c?d=http://e/..", "?id=1": "/x/a?id=1", "./": "/x/", "../../..": "/", "/p/./q": "/p/q"}
+    pages = [("https://h.example/x/a?z=1", f'<link rel="canonical" href="{link}">') for link in links]
+    found = page_links(spark.createDataFrame(pages, "url string, html string")).collect()
+    assert sorted(r.target for r in found) == sorted(f"http://h.example{t}" for t in links.values())
