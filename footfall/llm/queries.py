@@ -1,4 +1,4 @@
-"""Named jobs over the ``documents`` and ``pages`` tables: ``(spark, tables_dir) -> DataFrame``.
+"""Named jobs over the tables of a text corpus: ``(spark, tables_dir) -> DataFrame``.
 
 Each applies an operator of this package to its whole table and sums up what
 it did to every document in a few numbers and hashes.
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import byte_bpe, id_store, language, line_dedup, near_dup, outliers, repeats, toxicity
+from footfall.llm import byte_bpe, id_store, language, line_dedup, near_dup, outliers, repeats, source_audit, toxicity, vector_search
 from footfall.llm.benchmark_leaks import find_leaks
 from footfall.session import fresh_folder
 from footfall.sources.tables import table_path
@@ -88,3 +88,14 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     labels = spark.read.parquet(table_path(tables, "labels")).where(fold("doc_id", 4) != 2)
     score = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels))
     return score.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def source_differences(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the sources of each language are apart, and the words in which each stands out."""
+    return source_audit.source_differences(documents(spark, tables, "text", "lang", "source"))
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest vectors of one in 20 embeddings, among all of them."""
+    vectors = vector_search.usable_vectors(spark.read.parquet(table_path(tables, "embeddings")))
+    return vector_search.nearest(vectors, vectors.where("vec_id % 20 = 0"))
