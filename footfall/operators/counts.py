@@ -16,20 +16,10 @@ from pyspark.sql import types as T
 from footfall.scopes import SCOPES, Scope
 
 COUNTS_COLUMNS = ("id", "scope", "unq_count", "last_update_date", "window_end")
-# Largest number of rows a side may have to be broadcast to every task.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The rows are counted first (reading at most ``max_rows + 1``), so only a
-    side whose size is checked is sent to every task; a larger one is joined
-    by shuffling, where adaptive execution splits skewed keys.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+# What decides between two updates of a scope, most important first. ``own`` marks counts
+# of the table's own counting jobs, which go before other jobs' updates for the same tick.
+UPDATE_ORDER = ("window_end", "own", "emitted_at", "update_id")
+_ORDER_TYPES = {"window_end": "timestamp", "own": "boolean", "emitted_at": "timestamp", "update_id": "long"}
 
 
 def init_counts(spark: SparkSession, scopes: tuple[Scope, ...] = SCOPES, now: dt.datetime | None = None) -> DataFrame:
@@ -58,49 +48,46 @@ def seed_missing_scopes(current: DataFrame, scopes: tuple[Scope, ...] = SCOPES,
     return current.select(columns).union(new.select(columns))
 
 
-def with_window_end(current: DataFrame) -> DataFrame:
-    """The counts table with a ``window_end`` column (null when it never had one)."""
-    if "window_end" in current.columns:
-        return current
-    return current.withColumn("window_end", F.lit(None).cast("timestamp"))
-
-
-def usable_updates(updates: DataFrame) -> DataFrame:
-    return updates.where(F.col("scope").isNotNull() & F.col("unq_count").isNotNull())
+def with_order_columns(rows: DataFrame) -> DataFrame:
+    """``rows`` with those columns of ``UPDATE_ORDER`` that it lacks, as nulls."""
+    return rows.withColumns({c: F.lit(None).cast(t) for c, t in _ORDER_TYPES.items() if c not in rows.columns})
 
 
 def newest_per_scope(updates: DataFrame) -> DataFrame:
-    """The winning update per scope: greatest window_end, then latest emitted_at,
-    then greatest update_id. Columns: scope, new_count, new_window_end."""
-    best = F.max(F.struct("window_end", "emitted_at", "update_id", "unq_count")).alias("best")
-    return (usable_updates(updates).groupBy("scope").agg(best)
-            .select("scope", F.col("best.unq_count").alias("new_count"),
-                    F.col("best.window_end").alias("new_window_end")))
+    """The winning update of each scope: the greatest in ``UPDATE_ORDER``, null scopes and counts left out.
+
+    Columns: scope, those of ``UPDATE_ORDER``, unq_count, and applied_at if ``updates`` has it.
+    """
+    usable = with_order_columns(updates.where(F.col("scope").isNotNull() & F.col("unq_count").isNotNull()))
+    usable = usable.withColumn("own", F.coalesce("own", F.lit(False)))
+    values = [*UPDATE_ORDER, "unq_count", *(c for c in ("applied_at",) if c in updates.columns)]
+    return usable.groupBy("scope").agg(F.max(F.struct(*values)).alias("best")).select("scope", "best.*")
 
 
 def apply_counts(current: DataFrame, updates: DataFrame, now: Column | None = None) -> DataFrame:
-    """The counts table after applying ``updates`` (scope, unq_count, window_end,
-    emitted_at, update_id).
+    """The counts table after applying ``updates`` (scope, unq_count, window_end, emitted_at, update_id).
 
     A row whose scope equals an update's scope exactly takes the winner's
-    count and tick, unless its own ``window_end`` is already as new; rows
-    sharing a scope all do. Unknown scopes insert nothing. ``now`` stamps
-    ``last_update_date`` of changed rows (default: the current time).
-    Applying the same updates again, in any order or batching, gives the same
-    counts and ticks.
+    count and tick, unless it already shows one as new; rows sharing a scope
+    all do. Unknown scopes insert nothing. ``now`` stamps ``last_update_date``
+    of changed rows (default: the current time).
+
+    Besides ``COUNTS_COLUMNS`` the result has the rest of ``UPDATE_ORDER``,
+    which tells updates of one tick apart: keep these columns between calls,
+    and the same updates give the same table in any order and batching. A row
+    that has a tick but not these takes newer ticks only.
     """
     now = F.current_timestamp() if now is None else now
-    cur = with_window_end(current).select(*COUNTS_COLUMNS)
-    winners = newest_per_scope(updates)
-    joined = cur.join(winners, "scope", "left")
-    newer = F.col("new_window_end").isNotNull() & (
-        F.col("window_end").isNull() | (F.col("new_window_end") > F.col("window_end")))
-    return joined.select(
-        "id", "scope",
-        F.when(newer, F.col("new_count")).otherwise(F.col("unq_count")).alias("unq_count"),
-        F.when(newer, now).otherwise(F.col("last_update_date")).alias("last_update_date"),
-        F.when(newer, F.col("new_window_end")).otherwise(F.col("window_end")).alias("window_end"),
-    )
+    new = newest_per_scope(updates).withColumn("applied_at", now)
+    cur, best = with_order_columns(current), F.struct(*(F.col(f"new.{c}") for c in UPDATE_ORDER))
+    shown = F.struct(*(F.col(f"cur.{c}") for c in UPDATE_ORDER))
+    unknown = F.col("cur.window_end").isNotNull() & F.col("cur.emitted_at").isNull()
+    newer = F.when(unknown, F.col("new.window_end") > F.col("cur.window_end")).otherwise(best > shown)
+    newer = F.col("new.scope").isNotNull() & newer
+    taken = {"unq_count": "unq_count", "last_update_date": "applied_at"} | {c: c for c in UPDATE_ORDER}
+    return cur.alias("cur").join(new.alias("new"), F.col("cur.scope") == F.col("new.scope"), "left").select(
+        "id", "cur.scope", *(F.when(newer, F.col(f"new.{of}")).otherwise(F.col(f"cur.{c}")).alias(c) for c, of in taken.items())
+    ).select(*COUNTS_COLUMNS, *UPDATE_ORDER[1:])
 
 
 def rows_affected(current: DataFrame, updates: DataFrame) -> DataFrame:
@@ -108,9 +95,7 @@ def rows_affected(current: DataFrame, updates: DataFrame) -> DataFrame:
     with exactly its scope, or 0 when its scope or count is null.
     Columns: update_id, rows_affected."""
     per_scope = current.where(F.col("scope").isNotNull()).groupBy("scope").agg(F.count(F.lit(1)).alias("n"))
-    # Many updates may share one scope; joining them to the small per-scope
-    # table by broadcast avoids funnelling a busy scope into one task.
-    joined = updates.join(broadcast_if_small(per_scope), "scope", "left")
+    joined = updates.join(per_scope, "scope", "left")
     usable = F.col("scope").isNotNull() & F.col("unq_count").isNotNull()
     return joined.select("update_id",
                          F.when(usable, F.coalesce(F.col("n"), F.lit(0))).otherwise(F.lit(0))
@@ -118,8 +103,8 @@ def rows_affected(current: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def counts_as_updates(counts: DataFrame, emitted_at: Column | None = None) -> DataFrame:
-    """Per-window counts (scope, window_end, unq_count) in the shape of emitted updates."""
+    """Per-window counts (scope, window_end, unq_count) of the table's own jobs in the shape of emitted updates."""
     emitted_at = F.current_timestamp() if emitted_at is None else emitted_at
     return counts.select(
         F.lit(0).cast("long").alias("update_id"), "scope", "unq_count", "window_end",
-        emitted_at.alias("emitted_at"))
+        emitted_at.alias("emitted_at"), F.lit(True).alias("own"))

@@ -196,15 +196,21 @@ def epoch_seconds(value, whole=math.floor) -> int:
 
 
 def every_tick(spark: SparkSession, visits: DataFrame, from_ts, to_ts, scopes: tuple[Scope, ...] = SCOPES,
-               rsd: float = DEFAULT_RSD, time_col: str = "ts", id_col: str = "visitor_id") -> DataFrame:
+               rsd: float = DEFAULT_RSD, time_col: str = "ts", id_col: str = "visitor_id", materialize: bool = True) -> DataFrame:
     """A count at every tick in ``[from_ts, to_ts]`` of every scope, zero for empty windows.
 
     The tick grid comes from ``spark.range`` (distributed, sized by the time
     range, not by the data); visits are cut to the span the grid can see
-    before counting, and counts are joined onto the grid.
+    before counting, and counts are joined onto the grid. With ``materialize``
+    the span's distinct (visitor, second) are written once for all scopes.
     Columns: scope, window_end, unq_count.
     """
     lo_s, hi_s = epoch_seconds(from_ts, math.ceil), epoch_seconds(to_ts)
+    if materialize:
+        reach = F.timestamp_seconds(F.lit(lo_s - max(s.length_s for s in scopes)))
+        visits = materialize_table(visit_seconds(visits.where((F.col(time_col) >= reach) & (F.col(time_col) < F.timestamp_seconds(F.lit(hi_s)))),
+                                                 time_col, id_col), "visit-seconds")
+        time_col, id_col = "ts", "visitor_id"
     parts = []
     for s in scopes:
         off = s.offset_s

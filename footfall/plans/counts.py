@@ -57,7 +57,7 @@ def counts_table_update(spark: SparkSession, tables_dir: str, now: Column | None
 
     Columns: id, scope, unq_count, last_update_date, window_end.
     """
-    return C.apply_counts(visit_counts(spark, tables_dir), count_updates(spark, tables_dir), now)
+    return C.apply_counts(visit_counts(spark, tables_dir), count_updates(spark, tables_dir), now).select(*C.COUNTS_COLUMNS)
 
 
 def counts_update_rows_affected(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,4 +75,4 @@ def logs_to_visitor_counts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_A
     """
     latest = W.latest_counts(log_visits(access_lines(spark, tables_dir)), as_of, SCOPES, materialize=True)
     updates = C.counts_as_updates(latest, F.timestamp_seconds(F.lit(W.epoch_seconds(as_of))))
-    return C.apply_counts(visit_counts(spark, tables_dir), updates, now)
+    return C.apply_counts(visit_counts(spark, tables_dir), updates, now).select(*C.COUNTS_COLUMNS)

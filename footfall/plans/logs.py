@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators import lateness
-from footfall.operators.counts import broadcast_if_small
 from footfall.operators import parse as P
 from footfall.operators import windows as W
 from footfall.scopes import SCOPES, scope
@@ -320,7 +319,7 @@ def publish_new_positions(lines: DataFrame, out_dir: str) -> DataFrame:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
     else:
-        files = broadcast_if_small(lines.select("log_file").distinct())
+        files = lines.select("log_file").distinct()
         relevant = published.join(files, "log_file", "left_semi")
         fresh = fresh.join(relevant, ["log_file", "line_no"], "left_anti")
     fresh.write.mode("append").partitionBy("log_file").parquet(out_dir)

@@ -17,7 +17,7 @@ from footfall.session import fresh_folder
 from footfall.sources import counts_store, tables, topic
 from footfall.streaming import counts as SC
 from footfall.streaming import ingest as SI
-from footfall.streaming import runner
+from footfall.streaming import runner, service
 from footfall.streaming import windows as SW
 
 
@@ -101,6 +101,14 @@ def visitors_all_scopes_stream(spark: SparkSession, tables_dir: str, delay_s: fl
     return spark.read.parquet(f"{run}/counts").select("scope", "window_start", "window_end", "unq_count")
 
 
+def visitors_every_tick_stream(spark: SparkSession, tables_dir: str, delay_s: float = 0, run_dir: str | None = None) -> DataFrame:
+    """A count at every tick of every scope that the visitor topic closes, zeros included."""
+    run = _run_dir(spark, run_dir, "every-tick-stream")
+    counts = SW.every_tick_counts(topic_visits_stream(spark, tables_dir), SCOPES, delay_s)
+    runner.run(runner.to_folder(counts, f"{run}/counts", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/counts")
+
+
 def visitors_by_log_time_stream(spark: SparkSession, tables_dir: str, delay_s: float = 600,
                                 run_dir: str | None = None) -> DataFrame:
     """All six scopes from arriving log files, windowed by parsed log time behind a watermark.
@@ -138,3 +146,12 @@ def maintain_visitor_counts_stream(spark: SparkSession, tables_dir: str, delay_s
                                   SCOPES, delay_s))
     return counts_store.read_counts(spark, table_dir)
 
+
+def live_visitor_counts_service(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Runs the counting service over the visitor topic and other jobs' updates; returns the table that it keeps."""
+    run = _run_dir(spark, run_dir, "counts-service")
+    table_dir = f"{run}/visit_counts"
+    counts_store.seed_counts(tables.read_visit_counts(spark, tables.table_path(tables_dir, "visit_counts")), table_dir)
+    updates = tables.stream_count_updates(spark, stream_path(tables_dir, "count_updates"))
+    service.wait(service.start_service(topic_visits_stream(spark, tables_dir), updates, table_dir, run, triggers={}))
+    return counts_store.read_counts(spark, table_dir)

@@ -3,34 +3,34 @@
 A window is emitted once, when the watermark (greatest event time seen
 minus the delay) passes its end; its state is then dropped.
 
-Exact counts have two plans. By default two chained JVM aggregates keep
-distinct (window, visitor) and count them per window: fast, with state of
-up to ``length / slide`` rows per visitor and pane. With
-``per_visitor_state`` a stateful processor keeps, per visitor, only the panes
-it was seen in during the last window (:mod:`footfall.streaming.panes`) and
-emits the ticks each new pane adds, which a per-tick sum turns into counts:
-far less state, at the cost of Python work per visitor and micro-batch.
-Estimates keep one HyperLogLog sketch per slide-sized pane and merge the
-panes of each window in a second aggregate, so visits are never copied into
-every window they belong to.
+Exact counts of all scopes come from one list of recent visits per bucket of
+visitors (:mod:`footfall.streaming.recent`). Estimates keep one HyperLogLog
+sketch per slide-sized pane and merge the panes of each window in a second
+aggregate, so visits are never copied into every window they belong to.
 
 Rows with a null visitor id (heartbeats) and rows flagged ``marker`` count
 as no visitor but still make the window that ends right after them appear,
 with a count of zero when it holds no visit.
 
-The RocksDB state store keeps large state off the JVM heap; the per-visitor
-processor requires it. Queries started with :mod:`footfall.streaming.runner`
+The RocksDB state store keeps large state off the JVM heap; exact counts
+require it. Queries started with :mod:`footfall.streaming.runner`
 use it; :func:`use_rocksdb_state` selects it for a whole session.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from footfall.operators.windows import DEFAULT_RSD, MICROS, lg_config_k, pane_index
 from footfall.scopes import SCOPES, Scope
-from footfall.streaming.panes import TICK_SCHEMA, VisitorPanes
+from footfall.streaming import recent
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -58,34 +58,17 @@ def _markers(visits: DataFrame, id_col: str) -> Column:
 
 
 def windowed_counts(visits: DataFrame, scope: Scope, rsd: float = DEFAULT_RSD, exact: bool | None = None,
-                    time_col: str = "ts", id_col: str = "visitor_id", per_visitor_state: bool = False) -> DataFrame:
-    """Streaming counts of one scope from watermarked visits: window_start, window_end, unq_count."""
-    use_exact = scope.exact if exact is None else exact
-    length, slide = f"{scope.length_s} seconds", f"{scope.slide_s} seconds"
-    start = f"{scope.offset_s} seconds"
-    marker = _markers(visits, id_col)
-    if use_exact and not per_visitor_state:
-        # Markers and heartbeats enter as rows without a visitor: they open
-        # the windows around them and count as no one.
-        rows = visits.select(F.col(time_col), F.when(~marker, F.col(id_col)).alias("vid"))
-        per_visitor = (rows.groupBy(F.window(time_col, length, slide, start).alias("window"), "vid")
-                       .agg(F.count(F.lit(1)).alias("n")))
-        counts = per_visitor.groupBy("window").agg(F.count("vid").alias("unq_count"))
-        return counts.select(*_bounds(F.col("window")), F.col("unq_count").cast("long"))
-    if use_exact:
-        keyed = visits.select(F.col(time_col), F.col(id_col).alias("vid"),
-                              pane_index(F.col(time_col), scope.slide_s, scope.offset_s).alias("pane"),
-                              marker.alias("marker"))
-        ticks = keyed.groupBy("vid").transformWithStateInPandas(
-            VisitorPanes(scope.slide_s, scope.panes_per_window, scope.offset_s), TICK_SCHEMA, "append", "EventTime",
-            eventTimeColumnName="tts")
-        counts = (ticks.groupBy(F.window("tts", slide, None, start).alias("tick"))
-                  .agg(F.sum("visitors").alias("unq_count")))
-        end = F.col("tick").getField("end")
-        window = F.struct(F.timestamp_micros(F.unix_micros(end) - F.lit(scope.length_s * MICROS)).alias("start"),
-                          end.alias("end"))
-        return counts.select(*_bounds(window), F.col("unq_count").cast("long"))
-    ids = F.when(~marker, F.concat(F.lit("v"), F.col(id_col)))
+                    time_col: str = "ts", id_col: str = "visitor_id") -> DataFrame:
+    """Streaming counts of one scope from watermarked visits, empty windows left out: window_start, window_end, unq_count."""
+    if scope.exact if exact is None else exact:
+        counts = recent.closed_counts(visits, (scope,), time_col=time_col, id_col=id_col).where("unq_count > 0")
+        return counts.select("window_start", "window_end", "unq_count")
+    return _estimates(visits, scope, rsd, time_col, id_col)
+
+
+def _estimates(visits: DataFrame, scope: Scope, rsd: float, time_col: str, id_col: str) -> DataFrame:
+    length, slide, start = (f"{s} seconds" for s in (scope.length_s, scope.slide_s, scope.offset_s))
+    ids = F.when(~_markers(visits, id_col), F.concat(F.lit("v"), F.col(id_col)))
     panes = (visits.groupBy(F.window(time_col, slide, None, start).alias("pane"))
              .agg(F.hll_sketch_agg(ids, lg_config_k(rsd)).alias("sketch")))
     counts = (panes.groupBy(F.window(F.window_time("pane"), length, slide, start).alias("window"))
@@ -115,40 +98,64 @@ def with_tick_markers(visits: DataFrame, scope: Scope, delay_s: float = 0, time_
 
 
 def all_scopes_counts(visits: DataFrame, scopes: tuple[Scope, ...] = SCOPES, delay_s: float = 0,
-                      rsd: float = DEFAULT_RSD, tick_markers: bool = False, time_col: str = "ts",
-                      id_col: str = "visitor_id") -> DataFrame:
+                      rsd: float = DEFAULT_RSD, last_ticks: bool = False, time_col: str = "ts",
+                      id_col: str = "visitor_id", buckets: int = recent.BUCKETS) -> DataFrame:
     """One streaming query's worth of counts for every scope, labelled by scope.
 
-    Columns: scope, window_start, window_end, unq_count. With
-    ``tick_markers`` each scope also emits the window ending at the tick
-    before every visit, with 0 when it holds no visit.
+    Columns: scope, window_start, window_end, unq_count. With ``last_ticks``
+    each scope also gives the last window that a micro-batch closes, with 0
+    when it holds no visit; other empty windows are left out.
     """
-    parts = []
+    parts, exact = [], tuple(s for s in scopes if s.exact)
+    if exact:
+        counts = recent.closed_counts(with_watermark(visits, delay_s, time_col), exact, buckets, time_col, id_col)
+        parts.append(counts if last_ticks else counts.where("unq_count > 0"))
     for s in scopes:
-        branch = with_tick_markers(visits, s, delay_s, time_col, id_col) if tick_markers else visits
-        branch = with_watermark(branch, delay_s, time_col)
-        parts.append(windowed_counts(branch, s, rsd, time_col=time_col, id_col=id_col)
-                     .select(F.lit(s.label).alias("scope"), "*"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def every_tick_counts(visits: DataFrame, heartbeats: DataFrame, scopes: tuple[Scope, ...] = SCOPES,
-                      delay_s: float = 0, rsd: float = DEFAULT_RSD, time_col: str = "ts",
-                      id_col: str = "visitor_id") -> DataFrame:
-    """Per-tick counts of every scope that fall to zero when traffic stops.
-
-    ``heartbeats`` is a stream with one timestamp column ``ts`` and at least
-    one row per smallest slide (for live input, the ``rate`` source). The
-    heartbeats carry no visitor, so every window they reach is emitted with
-    the visitors it holds, 0 when there are none. Columns: scope,
-    window_start, window_end, unq_count.
+        if not s.exact:
+            branch = with_tick_markers(visits, s, delay_s, time_col, id_col) if last_ticks else visits
+            parts.append(_estimates(with_watermark(branch, delay_s, time_col), s, rsd, time_col, id_col).select(F.lit(s.label).alias("scope"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def every_tick_counts(visits: DataFrame, scopes: tuple[Scope, ...] = SCOPES, delay_s: float = 0, rsd: float = DEFAULT_RSD,
+                      time_col: str = "ts", id_col: str = "visitor_id") -> DataFrame:
+    """A count at every tick of every scope from the first visit on, 0 where a window is empty.
+
+    Zeros come from the gaps between closed windows. Traffic closes windows; to
+    see counts fall while there is none, add :func:`rate_heartbeats` to the
+    visits. Columns: scope, window_start, window_end, unq_count.
     """
-    beats = heartbeats.select(F.col("ts").alias(time_col), F.lit(None).cast("string").alias(id_col))
-    merged = visits.select(time_col, id_col).unionByName(beats)
-    return all_scopes_counts(merged, scopes, delay_s, rsd, False, time_col, id_col)
+    counts = all_scopes_counts(visits, scopes, delay_s, rsd, True, time_col, id_col)
+    return counts.groupBy("scope").transformWithStateInPandas(FillGaps(scopes), COUNTS, "append", "None")
+
+
+COUNTS = "scope string, window_start timestamp, window_end timestamp, unq_count long"
+
+
+class FillGaps(StatefulProcessor):
+    """Passes the closed windows of a scope on, with an empty one at each tick that was left out since the last."""
+
+    def __init__(self, scopes: tuple[Scope, ...]) -> None:
+        self.scopes = {s.label: s for s in scopes}
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.last = handle.getValueState("last", "second long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        scope, ends = self.scopes[key[0]], []
+        for batch in rows:
+            ends.append(batch["window_end"].to_numpy("datetime64[s]").astype(np.int64))
+            yield batch
+        ends = np.concatenate(ends)
+        stored = self.last.get()
+        first, last = stored[0] if stored else ends.min(), ends.max()
+        empty = np.setdiff1d(np.arange(first + scope.slide_s, last, scope.slide_s), ends)
+        self.last.update((int(max(first, last)),))
+        time = lambda seconds: pd.to_datetime(seconds, unit="s", utc=True)
+        yield pd.DataFrame({"scope": scope.label, "window_start": time(empty - scope.length_s), "window_end": time(empty), "unq_count": 0})
+
+    def close(self) -> None:
+        pass
 
 
 def rate_heartbeats(spark, rows_per_second: int = 1) -> DataFrame:

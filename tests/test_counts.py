@@ -87,12 +87,15 @@ def test_rows_sharing_a_scope_all_update(spark):
     assert affected == {1: 2, 2: 0, 3: 0}
 
 
-def test_broadcast_only_behind_the_row_check(spark, capsys):
-    small = spark.range(3)
-    assert C.broadcast_if_small(small, max_rows=2) is small
-    capsys.readouterr()
-    C.broadcast_if_small(small, max_rows=3).explain(True)
-    assert "broadcast" in capsys.readouterr().out.lower()
+def test_a_tick_emitted_again_gives_the_same_in_one_batch_or_two(spark):
+    early, late = (1, "last 1 minute", 3, T0, T0), (2, "last 1 minute", 4, T0, NOW)
+    together = _apply(_table(spark), _updates(spark, [early, late]))
+    for first, second in ((early, late), (late, early)):
+        apart = _apply(C.apply_counts(_table(spark), _updates(spark, [first]), F.lit(NOW)), _updates(spark, [second]))
+        assert apart[2].unq_count == together[2].unq_count == 4
+    # A row that shows a tick but not when it was emitted only takes newer ones.
+    known = C.apply_counts(_table(spark), _updates(spark, [late])).select(*C.COUNTS_COLUMNS)
+    assert _apply(known, _updates(spark, [early]))[2].unq_count == 4
 
 
 def test_missing_scopes_are_added_once(spark):

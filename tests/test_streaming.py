@@ -19,7 +19,7 @@ from footfall.scopes import SCOPES, Scope
 from footfall.sources import counts_store, tables
 from footfall.streaming import counts as SC
 from footfall.streaming import ingest as SI
-from footfall.streaming import runner
+from footfall.streaming import runner, service
 from footfall.streaming import windows as SW
 
 EPOCH = dt.datetime(2024, 1, 1)
@@ -77,10 +77,10 @@ def test_small_stream_equals_batch_without_late_rows(spark):
     assert {k: v for k, v in batch.items() if k <= 31} == EXPECTED_SMALL
 
 
-def test_tick_markers_emit_empty_windows(spark, tmp_path):
+def test_last_windows_are_given_when_empty(spark, tmp_path):
     _write_files(str(tmp_path / "in"), SMALL_STREAM[:3])
-    visits = spark.readStream.schema("ts timestamp, visitor_id string").parquet(str(tmp_path / "in"))
-    counts = SW.windowed_counts(SW.with_watermark(SW.with_tick_markers(visits, FIVE_SECONDS), 0), FIVE_SECONDS)
+    visits = spark.readStream.schema("ts timestamp, visitor_id string").option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in"))
+    counts = SW.all_scopes_counts(visits, (FIVE_SECONDS,), last_ticks=True)
     runner.run(runner.to_folder(counts, str(tmp_path / "out"), str(tmp_path / "cp")))
     got = {int((r.window_end - EPOCH).total_seconds()): r.unq_count for r in spark.read.parquet(str(tmp_path / "out")).collect()}
     assert got[30] == 0 and got[12] == 0 and got[10] == 1
@@ -89,7 +89,7 @@ def test_tick_markers_emit_empty_windows(spark, tmp_path):
 def test_quiet_window_before_the_watermark_counts_zero(spark, tmp_path):
     _write_files(str(tmp_path / "in"), [[(0, "a"), (100, "b")]])
     visits = spark.readStream.schema("ts timestamp, visitor_id string").parquet(str(tmp_path / "in"))
-    counts = SW.all_scopes_counts(visits, (FIVE_SECONDS,), delay_s=10, tick_markers=True)
+    counts = SW.all_scopes_counts(visits, (FIVE_SECONDS,), delay_s=10, last_ticks=True)
     runner.run(runner.to_folder(counts, str(tmp_path / "out"), str(tmp_path / "cp")))
     got = {int((r.window_end - EPOCH).total_seconds()): r.unq_count for r in spark.read.parquet(str(tmp_path / "out")).collect()}
     assert max(got) == 90 and got[90] == 0
@@ -195,53 +195,27 @@ def test_ingest_style_streams_equal_batch(spark, sf_dir, name):
     assert got == sorted(tuple(r) for r in batch.collect())
 
 
-def test_per_visitor_state_matches_default_plan(spark, tmp_path):
-    # Out-of-order rows inside one file exercise panes that arrive before older ones.
-    batches = [[(0, "a"), (7, "a"), (3, "a"), (1, "b")], [(9, "a"), (6, "b"), (8, "c")], [(40, "a"), (20, "b")]]
-    _write_files(str(tmp_path / "in"), batches)
-    scope = Scope("s", 10, 2)
-    results = []
-    for per_visitor in (False, True):
-        run = tmp_path / f"run-{per_visitor}"
-        visits = spark.readStream.schema("ts timestamp, visitor_id string").option("maxFilesPerTrigger", 1) \
-            .parquet(str(tmp_path / "in"))
-        counts = SW.windowed_counts(SW.with_watermark(visits, 0), scope, per_visitor_state=per_visitor)
-        runner.run(runner.to_folder(counts, str(run / "out"), str(run / "cp")))
-        results.append(sorted(tuple(r) for r in spark.read.parquet(str(run / "out")).collect()))
-    assert results[0] == results[1]
-    assert len(results[0]) > 0
-
-
-def test_per_visitor_state_on_the_topic_table(spark, sf_dir, tmp_path):
-    from footfall.scopes import scope
-    results = []
-    for per_visitor in (False, True):
-        run = tmp_path / f"run-{per_visitor}"
-        visits = SW.with_watermark(streams.topic_visits_stream(spark, sf_dir), 0)
-        counts = SW.windowed_counts(visits, scope("last 30 minutes"), per_visitor_state=per_visitor)
-        runner.run(runner.to_folder(counts, str(run / "out"), str(run / "cp")))
-        results.append(sorted(tuple(r) for r in spark.read.parquet(str(run / "out")).collect()))
-    assert results[0] == results[1]
-    assert len(results[0]) > 1000
-
-
-def test_offset_stream_plans_agree_with_batch(spark, tmp_path):
+def test_a_late_visit_counts_in_windows_that_are_still_open(spark, tmp_path):
+    _write_files(str(tmp_path / "in"), [[(0, "a"), (10, "a")], [(7, "late"), (20, "a")]])
+    visits = spark.readStream.schema("ts timestamp, visitor_id string").option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in"))
+    counts = SW.windowed_counts(SW.with_watermark(visits, 0), FIVE_SECONDS)
+    runner.run(runner.to_folder(counts, str(tmp_path / "out"), str(tmp_path / "cp")))
+    got = {int((r.window_end - EPOCH).total_seconds()): r.unq_count for r in spark.read.parquet(str(tmp_path / "out")).collect()}
+    assert got == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 11: 2, 12: 2, 13: 1, 14: 1, 15: 1}
+
+
+def test_offset_stream_agrees_with_batch(spark, tmp_path):
     batches = [[(0, "a"), (7, "a"), (3, "b")], [(9, "a"), (16, "c")], [(41, "a")]]
     _write_files(str(tmp_path / "in"), batches)
     scope = Scope("s", 10, 5, True, offset_s=2)
-    results = []
-    for per_visitor in (False, True):
-        run = tmp_path / f"run-{per_visitor}"
-        visits = spark.readStream.schema("ts timestamp, visitor_id string").option("maxFilesPerTrigger", 1) \
-            .parquet(str(tmp_path / "in"))
-        counts = SW.windowed_counts(SW.with_watermark(visits, 0), scope, per_visitor_state=per_visitor)
-        runner.run(runner.to_folder(counts, str(run / "out"), str(run / "cp")))
-        results.append(sorted(tuple(r) for r in spark.read.parquet(str(run / "out")).collect()))
+    visits = spark.readStream.schema("ts timestamp, visitor_id string").option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in"))
+    runner.run(runner.to_folder(SW.windowed_counts(SW.with_watermark(visits, 0), scope), str(tmp_path / "out"), str(tmp_path / "cp")))
+    streamed = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect())
     rows = [(EPOCH + dt.timedelta(seconds=s), v) for batch in batches for s, v in batch]
     visits = spark.createDataFrame(rows, "ts timestamp, visitor_id string")
     batch = sorted(tuple(r) for r in W.unique_visitors_exact(visits, 10, 5, offset_s=2).collect()
                    if r.window_end <= EPOCH + dt.timedelta(seconds=41))
-    assert results[0] == results[1] == batch
+    assert streamed == batch
 
 
 def test_maintain_counts_restart_equals_one_run(spark, sf_dir, tmp_path):
@@ -272,3 +246,51 @@ def test_maintain_counts_restart_equals_one_run(spark, sf_dir, tmp_path):
     def table(path):
         return {r.id: (r.scope, r.unq_count, r.window_end) for r in counts_store.read_counts(spark, path).collect()}
     assert table(str(parts / "table")) == table(str(whole / "table"))
+
+
+def test_every_tick_stream_equals_batch(spark, sf_dir, tmp_path):
+    from footfall.plans import visitors as visitor_jobs
+    v = visitor_jobs.visits(spark, sf_dir)
+    first, last = v.agg(F.min("ts"), F.max("ts")).first()
+    stream = streams.visitors_every_tick_stream(spark, sf_dir, run_dir=str(tmp_path / "run"))
+    got = {(r.scope, r.window_end): r.unq_count for r in stream.collect() if r.window_end > first}
+    exact = tuple(Scope(s.label, s.length_s, s.slide_s) for s in SCOPES)
+    want = {(r.scope, r.window_end): r.unq_count for r in W.every_tick(spark, v, first, last, exact).collect() if r.window_end > first}
+    assert got.keys() == want.keys() and min(got.values()) == 0
+    estimated = {s.label for s in SCOPES if not s.exact}
+    assert all(abs(n - want[k]) <= (max(4, 0.2 * want[k]) if k[0] in estimated else 0) for k, n in got.items())
+
+
+def test_gaps_are_filled_across_micro_batches(spark, tmp_path):
+    _write_files(str(tmp_path / "in"), [[(0, "a"), (8, "b")], [(20, "c")], [(90, "d")]])
+    visits = spark.readStream.schema("ts timestamp, visitor_id string").option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in"))
+    runner.run(runner.to_folder(SW.every_tick_counts(visits, (FIVE_SECONDS,)), str(tmp_path / "out"), str(tmp_path / "cp")))
+    got = [(int((r.window_end - EPOCH).total_seconds()), r.unq_count) for r in spark.read.parquet(str(tmp_path / "out")).orderBy("window_end").collect()]
+    assert got == [(s, int(s <= 5 or 8 < s <= 13 or 20 < s <= 25)) for s in range(1, 91)]
+
+
+def test_service_shows_the_newest_of_own_counts_and_updates(spark, sf_dir, tmp_path):
+    from footfall.plans import visitors as visitor_jobs
+    rows = streams.live_visitor_counts_service(spark, sf_dir, run_dir=str(tmp_path / "run")).collect()
+    v = visitor_jobs.visits(spark, sf_dir)
+    own = {r.scope: r for r in W.latest_counts(v, v.agg(F.max("ts")).first()[0], SCOPES, exact=True).collect()}
+    updates = {r.scope: r for r in counts_jobs.counts_table_update(spark, sf_dir).collect() if r.window_end}
+    assert len(rows) == 8
+    for r in rows:
+        mine, other = own.get(r.scope), updates.get(r.scope)
+        if mine and (not other or mine.window_end >= other.window_end):
+            allowed = 0 if next(s for s in SCOPES if s.label == r.scope).exact else max(4, 0.2 * mine.unq_count)
+            assert r.window_end == mine.window_end and abs(r.unq_count - mine.unq_count) <= allowed
+        else:
+            assert (r.window_end, r.unq_count) == ((other.window_end, other.unq_count) if other else (None, r.unq_count))
+
+
+def test_service_stops_when_one_query_fails(spark, sf_dir, tmp_path):
+    counts_store.seed_counts(counts_jobs.visit_counts(spark, sf_dir), str(tmp_path / "table"))
+    _write_files(str(tmp_path / "in"), SMALL_STREAM)
+    visits = spark.readStream.schema("ts timestamp, visitor_id string").parquet(str(tmp_path / "in"))
+    broken = tables.stream_count_updates(spark, streams.stream_path(sf_dir, "count_updates")).withColumn("unq_count", F.raise_error(F.lit("broken")).cast("long"))
+    queries = service.start_service(visits, broken, str(tmp_path / "table"), str(tmp_path / "run"), SCOPES[:1])
+    with pytest.raises(Exception, match="broken"):
+        service.wait(queries)
+    assert not any(q.isActive for q in queries.values())
