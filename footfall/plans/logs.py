@@ -10,8 +10,10 @@ exact jobs return; the test suite compares each job with its statement.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.operators import lateness
@@ -181,8 +183,8 @@ FROM w GROUP BY end_s"""
 
 # --- Jobs --------------------------------------------------------------------
 
-def access_lines(spark: SparkSession, tables_dir: str, spread_narrow: bool = True) -> DataFrame:
-    return tables.read_access_lines(spark, tables.table_path(tables_dir, "access_lines"), spread_narrow)
+def access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.read_access_lines(spark, tables.table_path(tables_dir, "access_lines"))
 
 
 def parse_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,7 +227,7 @@ def split_request(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def access_lines_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per file position; chunks shipped twice are dropped."""
-    return P.dedup_positions(access_lines(spark, tables_dir, spread_narrow=False)).select("log_file", "line_no", "line")
+    return P.dedup_positions(access_lines(spark, tables_dir)).select("log_file", "line_no", "line")
 
 
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -260,7 +262,7 @@ def visitor_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_log_lines(spark: SparkSession, tables_dir: str, delay_s: float = 60) -> DataFrame:
     """Lines whose log time lags the greatest earlier time of their file by more than ``delay_s``."""
-    lines = P.dedup_positions(access_lines(spark, tables_dir, spread_narrow=False))
+    lines = P.dedup_positions(access_lines(spark, tables_dir))
     timed = (P.with_fields(lines, month_names=True)
              .where(F.col("parsed") & F.col("log_time").isNotNull())
              .select("log_file", "line_no", "log_time"))
@@ -296,40 +298,54 @@ def ingest_access_logs_keyed(spark: SparkSession, tables_dir: str, out_dir: str
     return ingest_access_logs(spark, tables_dir, out_dir, kafka_options, keyed=True)
 
 
-# Declared, as file names such as 0012 would else be read back as numbers.
-PUBLISHED = "line_no long, topic string, key string, value string, log_file string"
+# Published positions are kept as ranges of lines. None crosses a block, so few are compared with a line.
+POSITIONS = "log_file string, block long, first_line long, last_line long, run string"
+MESSAGES = "log_file string, line_no long, topic string, key string, value string, run string"
+BLOCK_LINES = 4096
+POSITION_FILES = 8
 
 
 def publish_new_positions(lines: DataFrame, out_dir: str) -> DataFrame:
-    """Appends messages for file positions not yet in ``out_dir``; returns all published.
-
-    Repeated positions are collapsed first. The folder is partitioned by log
-    file; positions published by earlier runs are removed with an anti-join
-    against only the partitions of the files in this run (the set of files
-    is broadcast after a size check, which lets Spark prune the other
-    partitions), so a rerun or an overlapping shipment publishes nothing
-    twice and the work per run does not grow with the history.
+    """Publishes messages for file positions that no earlier run has published; returns all published.
+
+    Each run writes its messages below ``out_dir/messages``, then their
+    positions, as ranges, below ``out_dir/positions``. Only runs with positions
+    count, so one that failed in between is published again. A run adds as many
+    files as it has tasks, however many log files there are.
     """
-    spark = lines.sparkSession
-    fresh = visitor_messages(P.dedup_positions(lines), keep=("log_file", "line_no"))
+    spark, run = lines.sparkSession, uuid.uuid4().hex
+    block = F.floor(F.col("line_no") / BLOCK_LINES).alias("block")
+    fresh = visitor_messages(P.dedup_positions(lines), keep=("log_file", "line_no")).select("*", block)
+    known = _stored(spark, POSITIONS, f"{out_dir}/positions").drop("run")
+    fresh = fresh.alias("new").join(known.alias("old"), (F.col("new.log_file") == F.col("old.log_file")) & (F.col("new.block") == F.col("old.block"))
+                                    & F.col("line_no").between(F.col("first_line"), F.col("last_line")), "left_anti")
+    fresh.drop("block").write.parquet(f"{out_dir}/messages/run={run}")
+
+    written = spark.read.schema(MESSAGES).parquet(f"{out_dir}/messages/run={run}").select("log_file", "line_no", block)
+    place = F.row_number().over(Window.partitionBy("log_file", "block").orderBy("line_no"))
+    ranges = written.withColumn("range", F.col("line_no") - place).groupBy("log_file", "block", "range").agg(
+        F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line")).drop("range")
+    ranges.repartition(POSITION_FILES, "log_file", "block").write.parquet(f"{out_dir}/positions/run={run}")
+
+    runs = _stored(spark, POSITIONS, f"{out_dir}/positions").select("run").distinct()
+    messages = _stored(spark, MESSAGES, f"{out_dir}/messages").join(runs, "run", "left_semi")
+    return messages.select("log_file", "line_no", "topic", "key", "value")
+
+
+def _stored(spark: SparkSession, schema: str, folder: str) -> DataFrame:
+    """What earlier runs have written to ``folder``, which the first one finds missing."""
     try:
-        published = spark.read.schema(PUBLISHED).parquet(out_dir).select("log_file", "line_no")
+        return spark.read.schema(schema).parquet(folder)
     except AnalysisException as err:
-        # Before the first run there is no folder and nothing was published.
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
-    else:
-        files = lines.select("log_file").distinct()
-        relevant = published.join(files, "log_file", "left_semi")
-        fresh = fresh.join(relevant, ["log_file", "line_no"], "left_anti")
-    fresh.write.mode("append").partitionBy("log_file").parquet(out_dir)
-    return spark.read.schema(PUBLISHED).parquet(out_dir).select("log_file", "line_no", "topic", "key", "value")
+        return spark.createDataFrame([], schema)
 
 
 def ingest_access_logs_exactly_once(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The ingest publishing each file position once, across runs and double shipments."""
     out_dir = out_dir or fresh_folder(spark, "visitor-messages-once")
-    return publish_new_positions(access_lines(spark, tables_dir, spread_narrow=False), out_dir)
+    return publish_new_positions(access_lines(spark, tables_dir), out_dir)
 
 
 def log_visits(lines: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.operators.windows import DEFAULT_RSD
 from footfall.scopes import SCOPES, scope
 from footfall.session import fresh_folder
-from footfall.sources import counts_store, tables, topic
+from footfall.sources import counts_store, log_chunks, tables, topic
 from footfall.streaming import counts as SC
 from footfall.streaming import ingest as SI
 from footfall.streaming import runner, service
@@ -42,6 +42,21 @@ def topic_visits_stream(spark: SparkSession, tables_dir: str, max_files_per_trig
     return topic.visits(messages)
 
 
+def scan_log_lines(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Restores log files as plain text and reads every line from them as a stream of files.
+
+    A plain read of the same files must find as many lines.
+    """
+    run = _run_dir(spark, run_dir, "log-files")
+    chunks = spark.read.schema(log_chunks.CHUNKS).parquet(tables.table_path(tables_dir, "access_log_files"))
+    log_chunks.restore_log_files(chunks, f"{run}/text")
+    runner.run(runner.to_folder(tables.stream_log_text(spark, f"{run}/text").select("line"), f"{run}/lines", f"{run}/checkpoint"))
+    streamed = spark.read.schema("line string").parquet(f"{run}/lines")
+    if tables.read_log_text(spark, f"{run}/text").count() != streamed.count():
+        raise ValueError("the stream and the table of the same log files differ")
+    return streamed
+
+
 def ingest_access_logs_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """The log ingest as a checkpointed stream; returns the messages in the message folder."""
     run = _run_dir(spark, run_dir, "ingest-stream")

@@ -53,33 +53,10 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` spread over at least ``min_partitions`` tasks (default: the cluster's cores).
-
-    A scan of few, unsplittable files (one Parquet row group each) yields
-    fewer tasks than cores, which leaves a CPU-heavy parse on one core. Such
-    a narrow scan is redistributed round-robin; a scan that already has
-    enough tasks, as any large table does, is left alone and never shuffled.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except (AttributeError, NotImplementedError):
-        # Sessions without the RDD API (Spark Connect) leave the scan as planned.
-        return df
-    if partitions < target:
-        return df.repartition(target)
-    return df
-
-
-def read_access_lines(spark: SparkSession, path: str, spread_narrow: bool = True) -> DataFrame:
-    """Raw log lines; a scan narrower than the cluster is spread out for parsing.
-
-    Pass ``spread_narrow=False`` when the first step shuffles anyway (such as
-    removing repeated file positions), which spreads the rows by itself.
-    """
+def read_access_lines(spark: SparkSession, path: str, tasks: int | None = None) -> DataFrame:
+    """Raw log lines. ``tasks`` deals them over so many tasks, for a few files that can't be split."""
     lines = spark.read.schema(ACCESS_LINES_SCHEMA).parquet(path)
-    return spread(lines) if spread_narrow else lines
+    return lines.repartition(tasks) if tasks else lines
 
 
 def read_topic_table(spark: SparkSession, path: str) -> DataFrame:

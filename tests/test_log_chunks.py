@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-import importlib
 import random
 import re
-import sys
-from pathlib import Path
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[2]))
-log_files = importlib.import_module("_checks.footfall.log_files")
-build_session = importlib.import_module("footfall.session").build_session
+from footfall.plans.streams import scan_log_lines
+from footfall.sources.log_chunks import CHUNKS
 
 
-def test_lines_survive_any_cut(tmp_path):
-    spark = build_session("local[4]", 4)
-    spark.sparkContext.setCheckpointDir(str(tmp_path / "checkpoints"))
+def test_lines_survive_any_cut(spark, tmp_path):
+    # Made-up log files.
     rng = random.Random(3)
     rows, expected = [], []
     for name in ("a/1.log", "a/2.log", "b/1.log", "b/2.log", "empty"):
@@ -25,5 +20,5 @@ def test_lines_survive_any_cut(tmp_path):
         expected += lines[:-1] if lines[-1] == "" else lines
         cuts = sorted(rng.choices(range(len(text) + 1), k=25))
         rows += [(name, k * 3, text[i:j]) for k, (i, j) in enumerate(zip([0, *cuts], [*cuts, len(text)]))]
-    spark.createDataFrame(rows + rows[:20], log_files.CHUNKS).repartition(3).write.parquet(str(tmp_path / "access_log_files.parquet"))
-    assert sorted(r.line for r in log_files.scan_log_lines(spark, str(tmp_path)).collect()) == sorted(expected)
+    spark.createDataFrame(rows + rows[:20], CHUNKS).repartition(3).write.parquet(str(tmp_path / "access_log_files.parquet"))
+    assert sorted(r.line for r in scan_log_lines(spark, str(tmp_path)).collect()) == sorted(expected)
