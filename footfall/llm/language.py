@@ -78,8 +78,8 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang",
     """A unit vector for each language, from rows that have text and language.
 
     Of a language with more than ``max_docs`` rows, about that many are drawn
-    at random; rarer ones are learned from all of theirs. What comes back to
-    the driver is one vector per task and language.
+    at random; rarer ones are learned from all of theirs. Spark adds up the
+    tasks' vectors, so one per language comes back to the driver.
     """
     docs = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(text, lang)
     shares = {r[0]: min(max_docs / r[1], 1.0) for r in docs.groupBy(lang).agg(F.count("*")).collect()}
@@ -95,10 +95,11 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang",
                                           pa.array([v.tolist() for v in sums.values()], pa.list_(pa.float64()))],
                                          names=["lang", "vector"])
 
-    totals: dict[str, np.ndarray] = {}
-    for row in docs.mapInArrow(run, "lang string, vector array<double>").collect():
-        totals[row.lang] = totals.get(row.lang, 0) + np.array(row.vector)
-    return {name: v / np.linalg.norm(v) for name, v in sorted(totals.items()) if np.any(v)}
+    parts = docs.mapInArrow(run, "lang string, vector array<double>").select("lang", F.posexplode("vector").alias("place", "part"))
+    sums = parts.groupBy("lang", "place").agg(F.sum("part").alias("part"))
+    totals = sums.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "part")))["part"].alias("vector"))
+    vectors = {row.lang: np.array(row.vector) for row in totals.collect()}
+    return {name: v / np.linalg.norm(v) for name, v in sorted(vectors.items()) if np.any(v)}
 
 
 def identify_language(docs: DataFrame, languages: dict[str, np.ndarray], text: str = "text") -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from footfall.llm.arrow import slices, utf8
 from footfall.llm.hashing import BASE, RangeHash, mix
+from footfall.llm.row_ids import with_row_ids
 from footfall.session import materialize
 
 TOKENS = 2
@@ -171,11 +172,13 @@ def drop_repeats(docs: DataFrame, length: int = 200, doc_id: str = "doc_id", tex
 
     All copies of a repeated passage go. What is repeated is judged on the
     texts as they are, not on what is left of them. Null texts count as
-    empty. Document ids must be unique; rows without an id keep their text,
-    and nothing counts as a repetition of it.
+    empty, and texts may be of any length. Each row gives one, also where ids
+    repeat; repeated rows are copies of each other. Rows without an id keep
+    their text, and nothing counts as a repetition of it.
     """
-    docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
-    spans = repeated_spans(docs.where("id IS NOT NULL"), length)
+    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
+    docs = with_row_ids(docs, "doc_id", "text", "id", "repeated").select("id", "text", "doc_id")
+    spans = repeated_spans(docs.where("id IS NOT NULL").select("id", "text"), length)
     spans = spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,5 +202,5 @@ def drop_repeats(docs: DataFrame, length: int = 200, doc_id: str = "doc_id", tex
                     part.column(0), *(pa.array(np.diff(x)) for x in (bounds, total, spans)), pa.array(left, pa.binary()),
                 ], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return docs.join(spans, "id", "left").select("id", "text", "spans").mapInArrow(
+    return docs.join(spans, "id", "left").select("doc_id", "text", "spans").mapInArrow(
         run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -21,3 +21,12 @@ def test_each_stage_takes_effect(spark, make_text, tmp_path):
     assert set(left[2]) == {*range(9), 12} and set(left[3]) == set(left[4]) == {*range(9)}
     assert all(left[4][i].n_bytes == len(left[3][i].text.encode()) for i in left[4])
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(left[4])
+
+
+def test_rows_that_share_an_id_lose_no_text_of_their_own(documents, make_text, spark):
+    a, b, c = (make_text(40) for _ in range(3))
+    docs = documents([(5, a), (5, b), (3, b), (4, c), (4, c), (None, a), (6, None), (6, None)])
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    texts = sorted((r.text or "" for r in kept.collect() if r.doc_id), key=str)
+    assert texts == sorted(["", a, b, c], key=str)

@@ -41,6 +41,13 @@ def test_rows_without_id_and_empty_table(documents):
     assert drop_repeats(documents(["x"]).limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_are_texts_of_their_own(documents, make_text):
+    passage, other = make_text(80), make_text(90)
+    rows = [(5, other), (5, f"{passage} a"), (5, f"{passage} a"), (5, None), (3, f"b {passage}"), (3, make_text(400) * 60)]
+    found = sorted((r.doc_id, bytes(r.kept)) for r in drop_repeats(documents(rows)).collect())
+    assert found == sorted([(5, other.encode()), (5, b""), (5, b""), (5, b""), (3, b"b "), (3, b"")])
+
+
 def test_sort_by_tokens():
     tokens = [np.random.default_rng(k).integers(0, 4, 500) for k in range(4)]
     rows = np.array(tokens)[:, sort_by_tokens(tokens)].T.tolist()
