@@ -15,6 +15,7 @@ from footfall.llm.language import UNKNOWN, identify_language, learn_languages
 from footfall.llm.line_dedup import drop_shared_lines
 from footfall.llm.near_dup import near_duplicates
 from footfall.llm.queries import BYTE_BPE_RANKS
+from footfall.llm.row_ids import with_row_ids
 from footfall.session import materialize
 from footfall.sources.tables import table_path
 
@@ -34,9 +35,11 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    extra = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates. Of rows that repeat an id, those with other texts stay."""
+    rows = with_row_ids(docs, "doc_id", "text", "row_id", "repeated")
+    extra = near_duplicates(rows, doc_id="row_id").where(~F.col("kept")).select(F.col("doc_id").alias("row_id")).distinct()
+    kept = rows.join(extra, "row_id", "left_anti")
+    return kept.where("NOT repeated").union(kept.where("repeated").dropDuplicates(["row_id"])).select(docs.columns)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
