@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from footfall.operators.lateness import prior_max
 from footfall.scopes import SCOPES, Scope
 
 COUNTS_COLUMNS = ("id", "scope", "unq_count", "last_update_date", "window_end")
 # What decides between two updates of a scope, most important first. ``own`` marks counts
 # of the table's own counting jobs, which go before other jobs' updates for the same tick.
 UPDATE_ORDER = ("window_end", "own", "emitted_at", "update_id")
+DAY_MICROS = 86_400_000_000
 _ORDER_TYPES = {"window_end": "timestamp", "own": "boolean", "emitted_at": "timestamp", "update_id": "long"}
 
 
@@ -90,6 +92,33 @@ def apply_counts(current: DataFrame, updates: DataFrame, now: Column | None = No
     ).select(*COUNTS_COLUMNS, *UPDATE_ORDER[1:])
 
 
+def counts_history(current: DataFrame, updates: DataFrame) -> DataFrame:
+    """What each row of ``current`` showed over time, if ``updates`` came in as they were emitted.
+
+    Columns: id, scope, unq_count, window_end, shown_from, shown_until. A row
+    first shows its own count, from an unknown time on; the count with no end
+    is the one it shows after all updates. An update for an older tick than
+    the one shown never shows. One scope may have any number of updates: they
+    are put in order day by day.
+    """
+    at = F.unix_micros("emitted_at")
+    usable = updates.where(F.col("scope").isNotNull() & F.col("unq_count").isNotNull())
+    emitted = (usable.groupBy("scope", "emitted_at").agg(F.max(F.struct("window_end", "update_id", "unq_count")).alias("best"))
+               .select("scope", "emitted_at", "best.window_end", "best.unq_count", at.alias("at"), (-at).alias("back")))
+    shown = prior_max(emitted, ["scope"], "at", "window_end", DAY_MICROS).where("high IS NULL OR window_end >= high")
+    shown = shown.withColumn("first", F.col("high").isNull()).drop("high")
+    # The next one is the greatest earlier one when time runs backwards.
+    shown = prior_max(shown, ["scope"], "back", "back", DAY_MICROS).alias("new")
+
+    none = F.lit(None).cast("timestamp")
+    row = lambda count, end, start, until: F.struct(
+        F.col(count).alias("unq_count"), end.alias("window_end"), start.alias("shown_from"), until.alias("shown_until"))
+    own = row("cur.unq_count", none, none, F.col("new.emitted_at"))
+    update = row("new.unq_count", F.col("new.window_end"), F.col("new.emitted_at"), F.timestamp_micros(-F.col("new.high")))
+    rows = F.when(F.col("new.scope").isNull(), F.array(own)).when(F.col("new.first"), F.array(own, update)).otherwise(F.array(update))
+    return current.alias("cur").join(shown, F.col("cur.scope") == F.col("new.scope"), "left").select("id", "cur.scope", F.inline(rows))
+
+
 def rows_affected(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Per update, how many table rows an update-only sink would change: the rows
     with exactly its scope, or 0 when its scope or count is null.

@@ -36,6 +36,21 @@ SELECT c.id, c.scope, coalesce(w.new_count, c.unq_count) AS unq_count,
 FROM visit_counts c LEFT JOIN w ON c.scope = w.scope"""
 
 
+COUNTS_HISTORY_SQL = """WITH u AS (
+  SELECT scope, emitted_at, max(window_end) AS window_end, arg_max(unq_count, (window_end, update_id)) AS unq_count
+  FROM count_updates WHERE scope IS NOT NULL AND unq_count IS NOT NULL GROUP BY scope, emitted_at),
+b AS (SELECT *, max(window_end) OVER (PARTITION BY scope ORDER BY emitted_at
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high FROM u),
+s AS (SELECT *, lead(emitted_at) OVER (PARTITION BY scope ORDER BY emitted_at) AS shown_until
+      FROM b WHERE high IS NULL OR window_end >= high)
+SELECT c.id, c.scope, s.unq_count, s.window_end::TIMESTAMP AS window_end, s.emitted_at::TIMESTAMP AS shown_from,
+       s.shown_until::TIMESTAMP AS shown_until
+FROM visit_counts c JOIN s ON c.scope = s.scope
+UNION ALL
+SELECT c.id, c.scope, c.unq_count, NULL, NULL, (SELECT min(emitted_at) FROM u WHERE u.scope = c.scope)::TIMESTAMP
+FROM visit_counts c"""
+
+
 # --- Jobs --------------------------------------------------------------------
 
 def visit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,6 +75,11 @@ def counts_table_update(spark: SparkSession, tables_dir: str, now: Column | None
     return C.apply_counts(visit_counts(spark, tables_dir), count_updates(spark, tables_dir), now).select(*C.COUNTS_COLUMNS)
 
 
+def counts_table_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every count that each row of the counts table ever showed, and from when until when."""
+    return C.counts_history(visit_counts(spark, tables_dir), count_updates(spark, tables_dir))
+
+
 def counts_update_rows_affected(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per emitted update, the number of table rows an update-only sink would change."""
     return C.rows_affected(visit_counts(spark, tables_dir), count_updates(spark, tables_dir))

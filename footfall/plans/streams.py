@@ -17,7 +17,7 @@ from footfall.session import fresh_folder
 from footfall.sources import counts_store, log_chunks, tables, topic
 from footfall.streaming import counts as SC
 from footfall.streaming import ingest as SI
-from footfall.streaming import runner, service
+from footfall.streaming import pages, runner, service
 from footfall.streaming import windows as SW
 
 
@@ -141,6 +141,14 @@ def visitors_by_log_time_stream(spark: SparkSession, tables_dir: str, delay_s: f
     return spark.read.parquet(f"{run}/counts").select("scope", "window_start", "window_end", "unq_count")
 
 
+def top_pages_live(spark: SparkSession, tables_dir: str, delay_s: int = 600, run_dir: str | None = None) -> DataFrame:
+    """The ten pages with the most visitors in the last 5 minutes, at every minute that arriving log lines close."""
+    run = _run_dir(spark, run_dir, "top-pages")
+    lines = tables.stream_access_lines(spark, stream_path(tables_dir, "access_lines"))
+    runner.run(pages.maintain_top_pages(lines, f"{run}/ranking", f"{run}/checkpoint", delay_s=delay_s))
+    return pages.read_top_pages(spark, f"{run}/ranking")
+
+
 def counts_table_update_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Applies count_updates arriving as a stream to the counts table; returns the table."""
     run = _run_dir(spark, run_dir, "counts-update-stream")

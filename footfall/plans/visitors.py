@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators import lateness
+from footfall.operators import lateness, recount
 from footfall.operators import windows as W
 from footfall.scopes import SCOPES, scope
 from footfall.session import fresh_folder
@@ -81,6 +81,17 @@ SELECT "partition", "offset", ts::TIMESTAMP AS "timestamp", (epoch_us(high) - ep
 FROM h WHERE epoch_us(ts) < epoch_us(high) - {delay_us}"""
 
 
+PUBLISHED_COUNTS_AUDIT_SQL = f"""WITH {_VISITS_CTE},
+s(scope, length_s) AS (VALUES ('last 5 seconds', 5), ('last 1 minute', 60), ('last 5 minutes', 300),
+  ('last 30 minutes', 1800), ('last 1 hour', 3600), ('last 1 day', 86400)),
+p AS (SELECT scope, length_s, window_end, arg_max(unq_count, (emitted_at, update_id)) AS published_count
+      FROM count_updates JOIN s USING (scope) WHERE unq_count IS NOT NULL GROUP BY ALL)
+SELECT p.scope, p.window_end::TIMESTAMP AS window_end, any_value(published_count) AS published_count,
+       count(DISTINCT visitor_id)::BIGINT AS exact_count
+FROM p LEFT JOIN visits v ON v.ts < p.window_end AND v.ts >= p.window_end - to_seconds(length_s)
+GROUP BY p.scope, p.window_end"""
+
+
 # --- Jobs --------------------------------------------------------------------
 
 def topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,6 +204,20 @@ def approx_error_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def published_counts_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last count published for each scope and tick, and the exact one by the visitor topic as it is now.
+
+    They differ where messages came late or a counting job was down.
+    Columns: scope, window_end, published_count, exact_count.
+    """
+    updates = tables.read_count_updates(spark, tables.table_path(tables_dir, "count_updates"))
+    length = F.coalesce(*(F.when(F.col("scope") == s.label, F.lit(s.length_s)) for s in SCOPES))
+    published = (updates.withColumn("length_s", length).where("length_s IS NOT NULL AND unq_count IS NOT NULL")
+                 .groupBy("scope", "length_s", "window_end").agg(F.max(F.struct("emitted_at", "update_id", "unq_count")).alias("last"))
+                 .select("scope", "length_s", "window_end", F.col("last.unq_count").alias("published_count")))
+    return recount.with_exact_counts(published, visits(spark, tables_dir), tuple(s.length_s for s in SCOPES)).drop("length_s")
+
+
 def latest_visitor_counts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The six-row table as of an instant, each scope at its own latest tick (hour and day estimated)."""
     return W.latest_counts(visits(spark, tables_dir), as_of, SCOPES)

@@ -37,6 +37,11 @@ CASES = {
     "daily_traffic_report": (traffic.daily_traffic_report, traffic.DAILY_TRAFFIC_SQL),
     "page_visitors": (traffic.page_visitors, traffic.PAGE_VISITORS_SQL),
     "visitor_sessions": (traffic.visitor_sessions, fill(traffic.VISITOR_SESSIONS_SQL, gap=1800)),
+    "visitor_retention": (traffic.visitor_retention, traffic.VISITOR_RETENTION_SQL),
+    "page_transitions": (traffic.page_transitions, fill(traffic.PAGE_TRANSITIONS_SQL, gap=1800)),
+    "top_pages_live": (streams.top_pages_live, fill(traffic.TOP_PAGES_SQL, delay=600)),
+    "published_counts_audit": (visitors.published_counts_audit, visitors.PUBLISHED_COUNTS_AUDIT_SQL),
+    "counts_table_history": (counts.counts_table_history, counts.COUNTS_HISTORY_SQL),
     "visitor_topic_read": (visitors.visitor_topic_read, visitors.TOPIC_RECORDS_SQL),
     "count_visitors_exact": (visitors.count_visitors_exact, visitors.DISTINCT_VISITORS_SQL),
     "sliding_window": (visitors.sliding_window, fill(visitors.WINDOW_ASSIGNMENTS_SQL, length=1800, slide=60)),
