@@ -12,28 +12,27 @@ from footfall.streaming import runner
 RANKING = "window_end timestamp, rank int, page string, visitors long, requests long"
 
 
-def page_counts(lines: DataFrame, length_s: int, slide_s: int, delay_s: int) -> DataFrame:
-    """Streaming counts per closed window and page: window_end, page, visitors, requests.
+def closed_requests(lines: DataFrame, length_s: int, slide_s: int, delay_s: int) -> DataFrame:
+    """The requests of each closed window, each line once: window_end, page, visitor_id.
 
-    Requests without a page have a row of their own, with a null page.
+    Copies of a line have its log time, so one state row per line and window
+    finds them, and goes when the window closes. Requests without a page have
+    a null one.
     """
     records = P.with_fields(P.drop_null_lines(lines), month_names=True).where("parsed AND log_time IS NOT NULL")
     requests = P.with_request_parts(P.with_visitor_id(records)).select(
         "log_file", "line_no", "log_time", F.col("uri").alias("page"), "visitor_id")
-    # Copies of a line have its log time, so they are only remembered until the watermark passes that.
-    once = requests.withWatermark("log_time", f"{delay_s} seconds").dropDuplicates(["log_file", "line_no", "log_time"])
-    per_visitor = (once.groupBy(F.window("log_time", f"{length_s} seconds", f"{slide_s} seconds"), "page", "visitor_id")
-                   .agg(F.count("*").alias("requests")))
-    # The last instant of a window lies in the slide that ends with it.
-    ends = F.window(F.window_time("window"), f"{slide_s} seconds").alias("closed")
-    counts = per_visitor.groupBy(ends, "page").agg(F.count("*").alias("visitors"), F.sum("requests").alias("requests"))
-    return counts.select(F.col("closed.end").alias("window_end"), "page", "visitors", "requests")
+    window = F.window("log_time", f"{length_s} seconds", f"{slide_s} seconds")
+    once = requests.withWatermark("log_time", f"{delay_s} seconds").groupBy(window, "log_file", "line_no", "page", "visitor_id").count()
+    return once.select(F.col("window.end").alias("window_end"), "page", "visitor_id")
 
 
-def rank_pages(counts: DataFrame, top: int) -> DataFrame:
+def rank_pages(requests: DataFrame, top: int) -> DataFrame:
     """The ``top`` pages of each window by visitors, then requests, then name."""
+    per_visitor = requests.where("page IS NOT NULL").groupBy("window_end", "page", "visitor_id").agg(F.count("*").alias("requests"))
+    counts = per_visitor.groupBy("window_end", "page").agg(F.count("*").alias("visitors"), F.sum("requests").alias("requests"))
     order = Window.partitionBy("window_end").orderBy(F.desc("visitors"), F.desc("requests"), "page")
-    ranked = counts.where("page IS NOT NULL").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return ranked.select("window_end", "rank", "page", "visitors", "requests")
 
 
@@ -41,16 +40,16 @@ def maintain_top_pages(lines: DataFrame, out_dir: str, checkpoint: str, top: int
                        delay_s: int = 600, trigger: str | None = None) -> StreamingQuery:
     """Adds the ranking of each window to ``out_dir`` once lines ``delay_s`` later than its end have arrived.
 
-    All pages of a window close in the same micro-batch, which ranks them. A
+    All requests of a window close in the same micro-batch, which ranks the pages. A
     batch that is repeated after a failure writes the same rows again;
     :func:`read_top_pages` leaves repetitions out.
     """
     lines.sparkSession.createDataFrame([], RANKING).write.mode("ignore").parquet(out_dir)
 
-    def write(counts: DataFrame, batch_id: int) -> None:
-        rank_pages(counts, top).write.mode("append").parquet(out_dir)
+    def write(requests: DataFrame, batch_id: int) -> None:
+        rank_pages(requests, top).write.mode("append").parquet(out_dir)
 
-    return runner.for_each_batch(page_counts(lines, length_s, slide_s, delay_s), write, checkpoint, trigger=trigger)
+    return runner.for_each_batch(closed_requests(lines, length_s, slide_s, delay_s), write, checkpoint, trigger=trigger)
 
 
 def read_top_pages(spark: SparkSession, out_dir: str) -> DataFrame:
