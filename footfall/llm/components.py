@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from footfall.session import materialize
 
+PARTS = 64  # tasks that may share the links of one node
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node that each node of ``edges`` (``a``, ``b``) can reach, as ``node``, ``component``.
@@ -14,7 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each pass links the larger neighbours of every node to its smallest one,
     then does the same for the smaller neighbours; long chains halve, so the
     passes grow with the logarithm of the longest path. Minima are combined
-    before rows are shuffled, so a node with very many links is no bottleneck.
+    before rows are shuffled, and no task gets all links of a busy node.
     Every pass is written out. Edges with a null end are ignored; a node whose
     only link is to itself has no row.
     """
@@ -36,10 +38,14 @@ def _digest(links: DataFrame):
 
 def _shorten(links: DataFrame) -> DataFrame:
     both = links.union(links.select("low", "high")).toDF("node", "other")
-    least = both.groupBy("node").agg(F.min("other").alias("least"))
-    least = least.select("node", F.least("node", "least").alias("least"))
-    larger = both.join(least, "node").where("other > node").select(F.col("other").alias("high"), F.col("least").alias("low"))
+    larger = _with_least(both).where("other > node").select(F.col("other").alias("node"), F.least("node", "least").alias("other"))
+    high = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
+    return _with_least(larger).select(high.alias("high"), F.col("least").alias("low")).distinct()
+
 
-    smallest = larger.groupBy("high").agg(F.min("low").alias("least"))
-    moved = larger.join(smallest, "high").where("low != least").select(F.col("low").alias("high"), F.col("least").alias("low"))
-    return moved.union(smallest.toDF("high", "low")).distinct()
+def _with_least(links: DataFrame) -> DataFrame:
+    """``links`` (``node``, ``other``) with the ``least`` other of each node; a node's links are dealt over ``PARTS`` tasks."""
+    dealt = links.withColumn("part", F.pmod(F.xxhash64("other"), F.lit(PARTS)))
+    least = dealt.groupBy("node", "part").agg(F.min("other").alias("least"))
+    least = least.groupBy("node").agg(F.min("least").alias("least"), F.collect_set("part").alias("parts"))
+    return dealt.join(least.select("node", "least", F.explode("parts").alias("part")), ["node", "part"]).drop("part")
