@@ -46,3 +46,20 @@ def test_ranking_resumes_and_counts_copies_once(spark, tmp_path):
     assert rankings() == {(60, 1): ("/b", 2, 2), (60, 2): ("/c", 2, 2), (120, 1): ("/a", 2, 3), (120, 2): ("/b", 2, 2)}
     write_lines(spark, [("log", 60, line(250, 4, "/a"))], folder)
     assert set(rankings()) == {(60 * k, rank) for k in (1, 2, 3) for rank in (1, 2)}
+
+
+def test_lines_are_kept_once_and_late_ones_count_in_open_windows(spark, tmp_path):
+    folder, out = tmp_path / "lines", str(tmp_path / "ranking")
+
+    def arrive(rows):
+        write_lines(spark, rows, folder)
+        lines = tables.stream_access_lines(spark, str(folder))
+        query = runner.run(pages.maintain_top_pages(lines, out, str(tmp_path / "checkpoint"), top=1, delay_s=60))
+        return max(s["numRowsTotal"] for progress in query.recentProgress for s in progress["stateOperators"])
+
+    requests = [("log", i, line(i % 60, i % 200, "/a")) for i in range(800)]
+    assert arrive([*requests, ("log", 1000, line(125, 1, "/b"))]) <= len(requests)  # each is in five windows
+    # The first window is closed when this request of its time arrives; the other four aren't.
+    arrive([("log", 1001, line(30, 201, "/a")), ("log", 1002, line(600, 1, "/b"))])
+    found = {int((r.window_end - START).total_seconds()): (r.page, r.visitors, r.requests) for r in pages.read_top_pages(spark, out).collect()}
+    assert found == {60: ("/a", 200, 800)} | {60 * k: ("/a", 201, 801) for k in range(2, 6)} | {60 * k: ("/b", 1, 1) for k in (6, 7)}
