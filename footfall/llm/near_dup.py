@@ -139,19 +139,10 @@ def _alike(pairs: DataFrame, sketches: DataFrame, min_percent: int) -> DataFrame
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """The ``pairs`` whose full sets are similar enough."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ok = []
-            for a, b in zip(batch.column(2), batch.column(3)):
-                a, b = (x.values.to_numpy().view(np.uint64) for x in (a, b))
-                both = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
-                ok.append(100 * both >= min_percent * (len(a) + len(b) - both))
-            yield batch.select([0, 1]).filter(pa.array(ok, pa.bool_()))
-
+    """The ``pairs`` whose full sets are similar enough. Spark compares them, so no batch of full sets is sent to Python."""
     both = pairs.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b")
-    return both.select("a", "b", "sa", "sb").mapInArrow(run, "a long, b long")
+    both = both.select("a", "b", F.expr("size(sa) + size(sb)").alias("sizes"), F.size(F.array_intersect("sa", "sb")).alias("shared"))
+    return both.where(f"100L * shared >= {min_percent}L * (sizes - shared)").select("a", "b")
 
 
 def _with_cluster(rows: DataFrame, clusters: DataFrame) -> DataFrame:

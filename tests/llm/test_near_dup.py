@@ -1,7 +1,7 @@
 import random
 import re
 
-from footfall.llm.near_dup import near_duplicates
+from footfall.llm.near_dup import _confirmed, near_duplicates
 
 
 def by_hand(rows, size, percent):
@@ -62,3 +62,11 @@ def test_many_variants_of_one_text(documents, make_text):
     assert 10 < sum(kept for _, _, kept in expected.values()) < 200
     found = near_duplicates(documents(rows + rows[:9]), shingle_words=4)
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found.collect()} == expected
+
+
+def test_full_sets_stay_in_spark(spark):
+    """Batches of full sets would take much memory in Python beside Spark's own."""
+    sets = spark.createDataFrame([(1, list(range(-4, 5))), (2, list(range(-4, 4))), (3, list(range(-2, 7))), (4, [7])], "id long, items array<long>")
+    found = _confirmed(spark.createDataFrame([(1, 2), (1, 3), (2, 4), (3, 4)], "a long, b long"), sets, 80)
+    assert [tuple(r) for r in found.collect()] == [(1, 2)]
+    assert "InArrow" not in found._jdf.queryExecution().toString()
