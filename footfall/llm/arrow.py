@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SLICE_BYTES = 1 << 19
+BATCH_BYTES = 1 << 22
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -36,6 +37,19 @@ def slices(batch: pa.RecordBatch, text: int = 0, size: int = SLICE_BYTES) -> Ite
         start = end
 
 
+def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                schema: T.StructType | str) -> DataFrame:
+    """``df.mapInArrow(run, schema)`` in batches of about ``BATCH_BYTES``, as several tasks hold theirs beside Spark's memory.
+
+    Spark's own limit is 64 MB for each. The lower one holds for the session
+    from now on, unless it has a limit of its own.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if df.sparkSession.conf.get(key, None) is None:
+        df.sparkSession.conf.set(key, str(BATCH_BYTES))
+    return df.mapInArrow(run, schema)
+
+
 def with_text_columns(docs: DataFrame, text: str, fields: list[T.StructField],
                       worker: Callable[[], Callable[[pa.Array], list[pa.Array]]],
                       keep_text: bool = True) -> DataFrame:
@@ -57,4 +71,4 @@ def with_text_columns(docs: DataFrame, text: str, fields: list[T.StructField],
             for piece in slices(batch):
                 yield pa.RecordBatch.from_arrays([*piece.columns[1:], *make(piece.column(0))], names=schema.names)
 
-    return source.mapInArrow(run, schema)
+    return map_batches(source, run, schema)

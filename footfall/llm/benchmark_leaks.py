@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.llm.arrow import map_batches
 from footfall.session import materialize
 
 BLOCK_CHARS = 8_000_000  # characters of items that are looked for in one pass over the documents
@@ -131,7 +132,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, max_error_percent: int = 5, mi
                 yield pa.RecordBatch.from_arrays([pa.array([h[k] for h in hits], pa.int64()) for k in range(4)],
                                                  names=["doc_id", "item_id", "distance", "item_chars"])
 
-        part = docs.mapInArrow(run, "doc_id long, item_id long, distance long, item_chars long")
+        part = map_batches(docs, run, "doc_id long, item_id long, distance long, item_chars long")
         part = materialize(part, "leaks") if blocks > 1 else part
         found = part if found is None else found.union(part)
     return found

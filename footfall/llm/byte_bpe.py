@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from footfall.llm.arrow import with_text_columns
+from footfall.llm.arrow import map_batches, with_text_columns
 
 # How the ranks' authors cut a text into pieces before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -81,4 +81,4 @@ def decode(encoded: DataFrame, rank_file: str, ids: str = "ids", data: str = "de
             texts = [None if row is None else bpe.decode_bytes(row) for row in (x.as_py() for x in lists)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=schema.names)
 
-    return encoded.drop(data).mapInArrow(run, schema)
+    return map_batches(encoded.drop(data), run, schema)

@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from footfall.llm.arrow import slices, with_text_columns
+from footfall.llm.arrow import map_batches, slices, with_text_columns
 
 DIMENSIONS = 1024
 LETTERS = 64  # class 0: anything between words; 1-26: a-z; other letters share the rest
 UNKNOWN = "und"
 TEXTS_AT_ONCE = 200
+TRIPLES_AT_ONCE = 1024
 
 
 @lru_cache(maxsize=1)
@@ -66,10 +67,13 @@ def _text_vectors(texts: list[str]) -> np.ndarray:
     seen = np.flatnonzero(np.bincount(triple, minlength=1))
     place = np.zeros(LETTERS**3, np.int64)
     place[seen] = np.arange(len(seen))
-    counts = np.bincount(text * len(seen) + place[triple], minlength=len(texts) * len(seen))
+    counts = np.bincount(text * len(seen) + place[triple], minlength=len(texts) * len(seen)).reshape(len(texts), len(seen))
     first, second, third = letter_vectors()
-    bound = first[seen // LETTERS**2] * second[seen // LETTERS % LETTERS] * third[seen % LETTERS]
-    out = counts.reshape(len(texts), len(seen)).astype(np.float32) @ bound.astype(np.float32)
+    out = np.zeros((len(texts), DIMENSIONS), np.float32)
+    for start in range(0, len(seen), TRIPLES_AT_ONCE):  # the vectors of all triples at once would be large
+        some = seen[start:start + TRIPLES_AT_ONCE]
+        bound = first[some // LETTERS**2] * second[some // LETTERS % LETTERS] * third[some % LETTERS]
+        out += counts[:, start:start + TRIPLES_AT_ONCE].astype(np.float32) @ bound.astype(np.float32)
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
@@ -95,7 +99,7 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang",
                                           pa.array([v.tolist() for v in sums.values()], pa.list_(pa.float64()))],
                                          names=["lang", "vector"])
 
-    parts = docs.mapInArrow(run, "lang string, vector array<double>").select("lang", F.posexplode("vector").alias("place", "part"))
+    parts = map_batches(docs, run, "lang string, vector array<double>").select("lang", F.posexplode("vector").alias("place", "part"))
     sums = parts.groupBy("lang", "place").agg(F.sum("part").alias("part"))
     totals = sums.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "part")))["part"].alias("vector"))
     vectors = {row.lang: np.array(row.vector) for row in totals.collect()}

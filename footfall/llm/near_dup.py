@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrow import slices, utf8
+from footfall.llm.arrow import map_batches, slices, utf8
 from footfall.llm.components import connected_components
 from footfall.llm.hashing import BASE, FOLD, RangeHash, by_text, mix, windows, words
 from footfall.session import materialize
@@ -106,7 +106,7 @@ def sketch(docs: DataFrame, size: int) -> DataFrame:
                     piece.column(0), pa.array(count), *(pa.array((s[ends[1:]] - s[ends[:-1]]).view(np.int64)) for s in sums), lists,
                 ], names=["id", "n", "h1", "h2", "bands"])
 
-    return docs.mapInArrow(run, "id long, n long, h1 long, h2 long, bands array<long>")
+    return map_batches(docs, run, "id long, n long, h1 long, h2 long, bands array<long>")
 
 
 def _sets(docs: DataFrame, size: int) -> DataFrame:
@@ -120,7 +120,7 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
                 items = pa.ListArray.from_arrays(ends, pa.array(hashes.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([piece.column(0), items], names=["id", "items"])
 
-    return docs.mapInArrow(run, "id long, items array<long>")
+    return map_batches(docs, run, "id long, items array<long>")
 
 
 def _alike(pairs: DataFrame, sketches: DataFrame, min_percent: int) -> DataFrame:
@@ -135,7 +135,7 @@ def _alike(pairs: DataFrame, sketches: DataFrame, min_percent: int) -> DataFrame
     both = (pairs.join(sketches.select(F.col("id").alias("a"), F.col("n").alias("na"), F.col("bands").alias("ra")), "a")
             .join(sketches.select(F.col("id").alias("b"), F.col("n").alias("nb"), F.col("bands").alias("rb")), "b")
             .where(100 * F.least("na", "nb") >= min_percent * F.greatest("na", "nb")))
-    return both.select("a", "b", "ra", "rb").mapInArrow(run, "a long, b long")
+    return map_batches(both.select("a", "b", "ra", "rb"), run, "a long, b long")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:

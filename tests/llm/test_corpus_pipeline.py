@@ -30,3 +30,10 @@ def test_rows_that_share_an_id_lose_no_text_of_their_own(documents, make_text, s
     assert kept.columns == docs.columns
     texts = sorted((r.text or "" for r in kept.collect() if r.doc_id), key=str)
     assert texts == sorted(["", a, b, c], key=str)
+
+
+def test_a_task_of_the_last_stage_has_one_python_process(documents, spark):
+    """Each process of an executor keeps its memory for a while, also when other stages run."""
+    found = corpus_pipeline.token_ids(spark, documents([(1, "a word"), (2, None)]), "")
+    assert found._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert sorted((r.doc_id, r.n_bytes) for r in found.collect()) == [(1, 6), (2, 0)]

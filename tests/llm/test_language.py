@@ -1,6 +1,9 @@
 import random
+import tracemalloc
 
-from footfall.llm.language import UNKNOWN, identify_language, learn_languages
+import numpy as np
+
+from footfall.llm.language import UNKNOWN, identify_language, learn_languages, text_vectors
 
 WORDS = {"xa": "shon thar wend ough with ther", "xb": "schicht über straß keit ung zwer", "xc": "leur était çois eaux quel ment"}
 
@@ -30,3 +33,15 @@ def test_nothing_learned(spark):
 def test_rare_languages_are_learned(spark, make_text):
     rows = [(make_text(5), "common") for _ in range(3000)] + [("qua zwo vry", "rare")]
     assert set(learn_languages(spark.createDataFrame(rows, "text string, lang string"), max_docs=30)) == {"common", "rare"}
+
+
+def test_texts_with_many_triples_take_little_memory():
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=2000)) for _ in range(100)]
+    text_vectors(texts[:1])  # makes the tables that stay
+    tracemalloc.start()
+    found = text_vectors(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50_000_000
+    assert np.allclose(found[:3], np.vstack([text_vectors([t]) for t in texts[:3]]))
